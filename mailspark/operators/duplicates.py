@@ -107,3 +107,17 @@ def near_duplicate_pairs(
     return pairs.select(
         F.least("p", "q").alias("path_a"), F.greatest("p", "q").alias("path_b"), "jaccard"
     )
+
+
+# Reference SQL (DuckDB) for byte-identical file groups, comparing content itself.
+EXACT_DUPLICATE_FILES_SQL = """
+WITH ranked AS (
+  SELECT path, length, content,
+         row_number() OVER (PARTITION BY path ORDER BY modified DESC, length DESC, content DESC) AS rn
+  FROM mail_files),
+groups AS (
+  SELECT list(path ORDER BY path) AS paths, count(*) AS files, length
+  FROM ranked WHERE rn = 1 AND length > 0
+  GROUP BY content, length HAVING count(*) >= 2)
+SELECT paths[1] AS first_path, paths, files, length FROM groups
+"""

@@ -233,3 +233,77 @@ def materialize_stored_model(
     spark.createDataFrame([(json.dumps(metadata),)], "value string").coalesce(1).write.text(f"{path}/metadata")
     data.coalesce(1).write.parquet(f"{path}/data")
     return LocalLDAModel.load(path), row
+
+
+# Reference SQL (DuckDB) for the stored-model queries, used by the tests.
+_NORMALIZED_WEIGHTS_SQL = """
+  SELECT model_id, topic, term_id, weight / sum(weight) OVER (PARTITION BY model_id, topic) AS share
+  FROM model_weights
+"""
+
+DESCRIBE_STORED_TOPICS_SQL = f"""
+WITH n AS ({_NORMALIZED_WEIGHTS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY model_id, topic ORDER BY share DESC, term_id) - 1 AS rank FROM n)
+SELECT model_id, CAST(topic AS INTEGER) AS topic, CAST(rank AS INTEGER) AS rank, CAST(term_id AS INTEGER) AS term_id,
+       share AS weight
+FROM r WHERE rank < 20
+"""
+
+STORED_TOPIC_TERMS_SQL = f"""
+WITH d AS ({DESCRIBE_STORED_TOPICS_SQL})
+SELECT d.model_id, d.topic, d.rank, d.term_id, m.vocabulary[d.term_id + 1] AS term, d.weight
+FROM d LEFT JOIN lda_models m USING (model_id)
+"""
+
+TERM_HOME_TOPICS_SQL = f"""
+WITH n AS ({_NORMALIZED_WEIGHTS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY model_id, term_id ORDER BY share DESC, topic) AS rn FROM n)
+SELECT r.model_id, CAST(r.term_id AS INTEGER) AS term_id, m.vocabulary[r.term_id + 1] AS term,
+       CAST(r.topic AS INTEGER) AS topic, r.share
+FROM r LEFT JOIN lda_models m USING (model_id) WHERE rn = 1
+"""
+
+TOPIC_SIMILARITY_SQL = f"""
+WITH n AS ({_NORMALIZED_WEIGHTS_SQL}),
+norms AS (SELECT model_id, topic, sqrt(sum(share * share)) AS nrm FROM n GROUP BY model_id, topic),
+dots AS (
+  SELECT a.model_id, a.topic AS topic_a, b.topic AS topic_b, sum(a.share * b.share) AS dot
+  FROM n a JOIN n b ON a.model_id = b.model_id AND a.term_id = b.term_id AND a.topic < b.topic
+  GROUP BY a.model_id, a.topic, b.topic)
+SELECT d.model_id, CAST(topic_a AS INTEGER) AS topic_a, CAST(topic_b AS INTEGER) AS topic_b,
+       dot / (na.nrm * nb.nrm) AS cosine
+FROM dots d
+JOIN norms na ON na.model_id = d.model_id AND na.topic = d.topic_a
+JOIN norms nb ON nb.model_id = d.model_id AND nb.topic = d.topic_b
+"""
+
+MODEL_ITERATION_STATS_SQL = """
+SELECT model_id,
+       CAST(len(iteration_times) AS INTEGER) AS iterations,
+       CASE WHEN len(iteration_times) > 0 THEN list_sum(iteration_times) END AS total_s,
+       CASE WHEN len(iteration_times) > 0 THEN list_avg(iteration_times) END AS mean_s,
+       CASE WHEN len(iteration_times) > 0 THEN list_aggregate(iteration_times, 'median') END AS median_s,
+       CASE WHEN len(iteration_times) > 0 THEN list_min(iteration_times) END AS min_s,
+       CASE WHEN len(iteration_times) > 0 THEN list_max(iteration_times) END AS max_s,
+       CASE WHEN len(iteration_times) > 0
+            THEN CAST(list_position(iteration_times, list_max(iteration_times)) AS INTEGER) END AS slowest_iteration
+FROM lda_models
+"""
+
+VALIDATE_MODELS_SQL = """
+WITH c AS (
+  SELECT w.model_id, count(*) AS cells,
+         count(*) FILTER (WHERE NOT (w.topic >= 0 AND w.topic < m.k AND w.term_id >= 0 AND w.term_id < m.vocab_size)) AS outside,
+         count(DISTINCT (w.topic, w.term_id)) FILTER (WHERE w.topic >= 0 AND w.topic < m.k AND w.term_id >= 0 AND w.term_id < m.vocab_size) AS inside
+  FROM model_weights w JOIN lda_models m USING (model_id) GROUP BY w.model_id),
+f AS (
+  SELECT m.model_id, m.k, m.vocab_size, coalesce(c.cells, 0) AS cells,
+         coalesce(c.cells, 0) = m.k * m.vocab_size AND coalesce(c.outside, 0) = 0
+           AND coalesce(c.inside, 0) = m.k * m.vocab_size AS complete,
+         coalesce(m.vocabulary IS NOT NULL AND len(m.vocabulary) = m.vocab_size, false) AS has_vocabulary,
+         coalesce(len(m.doc_concentration) = m.k, false) AS priors_ok
+  FROM lda_models m LEFT JOIN c USING (model_id))
+SELECT model_id, k, vocab_size, cells, complete, has_vocabulary, priors_ok,
+       complete AND has_vocabulary AND priors_ok AS usable
+FROM f
+"""

@@ -167,3 +167,12 @@ def empty_vector_documents(docs_with_tokens: DataFrame, vocabulary: Sequence[str
     vocab = F.array(*[F.lit(t) for t in vocabulary])
     has_term = F.exists(F.col("tokens"), lambda t: F.array_contains(vocab, t))
     return docs_with_tokens.where(~has_term).select(*key_cols, F.size("tokens").cast("long").alias("token_count"))
+
+
+# Reference SQL (DuckDB) for the cleaned stop lists.
+CLEAN_STOP_LISTS_SQL = r"""
+WITH n AS (
+  SELECT list_name, lower(regexp_replace(word, '^[\s\x{00A0}\x{000B}]+|[\s\x{00A0}\x{000B}]+$', '', 'g')) AS word, added_on
+  FROM stop_words)
+SELECT list_name, word, min(added_on) AS first_added FROM n WHERE word <> '' GROUP BY list_name, word
+"""

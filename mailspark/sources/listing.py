@@ -93,3 +93,23 @@ def sent_folder_files(listing: DataFrame, root: str | None = None) -> DataFrame:
     return listing.where(
         (F.col("length") > 0) & in_sent_folder(F.col("path"), root) & ~hidden_below
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# current-version reduction, used by the tests to check ``current_versions``.
+LATEST_FILE_VERSION_SQL = """
+WITH ranked AS (
+  SELECT path, modified, length, content,
+         count(*) OVER (PARTITION BY path) AS listings,
+         row_number() OVER (PARTITION BY path ORDER BY modified DESC, length DESC, content DESC) AS rn
+  FROM mail_files)
+SELECT path, modified, length, content, listings FROM ranked WHERE rn = 1
+"""
+
+PATH_ATTRIBUTES_SQL = """
+SELECT path,
+       CASE WHEN len(string_split(path, '/')) >= 3 THEN string_split(path, '/')[-3] END AS user_name,
+       CASE WHEN len(string_split(path, '/')) >= 2 THEN string_split(path, '/')[-2] END AS folder,
+       string_split(path, '/')[-1] AS file_no
+FROM (SELECT DISTINCT path FROM mail_files)
+"""
