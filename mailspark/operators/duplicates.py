@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailspark.sources import fs
+
 
 def dedupe_by_message_id(parsed: DataFrame) -> DataFrame:
     """``path, message_id, copies``: one row per Message-ID (smallest path), and
@@ -34,12 +36,16 @@ def exact_duplicate_files(current: DataFrame) -> DataFrame:
     return groups.select(F.get("paths", 0).alias("first_path"), "paths", "files", "length")
 
 
-def _minhash_signature(tokens, num_hashes: int):
-    """``num_hashes`` MinHash values of a token set, from seeded 64-bit xxhash."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-        lambda i: F.array_min(F.transform(tokens, lambda t: F.xxhash64(i, t))),
-    )
+def minhash_signatures(sets: DataFrame, key: str, tokens_col: str, num_hashes: int) -> DataFrame:
+    """``key, h0 .. h{n-1}``: MinHash values of each token set.
+
+    Tokens are exploded and hashed with ``num_hashes`` seeded 64-bit xxhash
+    columns inside generated code; the minima are a hash aggregation with
+    map-side combining, so no set is ever gathered into one task.
+    """
+    tokens = sets.select(key, F.explode(tokens_col).alias("_t"))
+    hashes = [F.xxhash64(F.lit(i), F.col("_t")).alias(f"h{i}") for i in range(num_hashes)]
+    return tokens.select(key, *hashes).groupBy(key).agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(num_hashes)])
 
 
 def near_duplicate_pairs(
@@ -65,16 +71,15 @@ def near_duplicate_pairs(
     groups = sets.groupBy("set_key").agg(
         F.first("s").alias("s"), F.sort_array(F.collect_list(key)).alias("members")
     )
-    sig = groups.select("set_key", "s", _minhash_signature(F.col("s"), bands * rows_per_band).alias("sig"))
-    banded = sig.select(
-        "set_key",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(b, F.slice("sig", b * rows_per_band + 1, rows_per_band)),
-            )
-        ).alias("band", "bucket"),
-    )
+    # Four branches read the groups; materialize them once in the shared folder.
+    fs.ensure_checkpoint_dir(docs.sparkSession)
+    groups = groups.checkpoint(eager=True)
+    sig = minhash_signatures(groups, "set_key", "s", bands * rows_per_band)
+    band_keys = [
+        F.xxhash64(F.lit(b), *[F.col(f"h{b * rows_per_band + j}") for j in range(rows_per_band)])
+        for b in range(bands)
+    ]
+    banded = sig.select("set_key", F.posexplode(F.array(*band_keys)).alias("band", "bucket"))
     a = banded.alias("a")
     b = banded.alias("b")
     candidates = (

@@ -12,6 +12,7 @@ combined map-side and joins rely on adaptive skew handling.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     sym = sym.checkpoint(eager=True)
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         neighbour_min = (
             sym.join(labels.select(F.col("node").alias("v"), F.col("label").alias("lv")), "v")
             .groupBy("u")
@@ -35,17 +36,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         )
         step = (
             labels.join(neighbour_min, labels["node"] == neighbour_min["u"], "left")
-            .select("node", F.least("label", F.coalesce("m", "label")).alias("label"))
+            .select("node", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        hop = step.select(F.col("node").alias("l"), F.col("label").alias("ll"))
         jumped = (
-            step.alias("s")
-            .join(step.select(F.col("node").alias("l"), F.col("label").alias("ll")).alias("j"), F.col("s.label") == F.col("j.l"), "left")
-            .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+            step.join(hop, step["label"] == hop["l"], "left")
+            .select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
+            .checkpoint(eager=True)
         )
-        labels = jumped
+        step.unpersist()
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     else:

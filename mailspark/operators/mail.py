@@ -42,6 +42,11 @@ def path_attributes(df: DataFrame, path_col: str = "path") -> DataFrame:
 
 
 def _split_columns(text: Column) -> dict[str, Column]:
+    """Header block, body and blank-line flag of LF-normalized text.
+
+    ``text`` should be a column reference: it is used several times, and a
+    reference keeps Spark from re-evaluating the normalization for each use.
+    """
     parts = F.split(text, r"^\n|\n\n", 2)
     has_blank = F.size(parts) == 2
     return {
@@ -51,14 +56,28 @@ def _split_columns(text: Column) -> dict[str, Column]:
     }
 
 
+def _staged_split(df: DataFrame, raw_col: str, keep: list) -> DataFrame:
+    """Normalize once and split once, each in its own projection."""
+    text = df.select(*keep, normalize_line_endings(F.col(raw_col)).alias("_text"))
+    parts = text.select(*keep, "_text", F.split(F.col("_text"), r"^\n|\n\n", 2).alias("_parts"))
+    has_blank = F.size("_parts") == 2
+    return parts.select(
+        *keep,
+        "_text",
+        has_blank.alias("has_blank_line"),
+        F.when(has_blank, F.get("_parts", 0)).otherwise(strip_trailing_newlines(F.col("_text"))).alias("header_block"),
+        F.when(has_blank, strip_trailing_newlines(F.get("_parts", 1))).otherwise(F.lit("")).alias("body"),
+    )
+
+
 def split_header_body(df: DataFrame, raw_col: str = "raw") -> DataFrame:
     """Add ``header_block`` and ``body``, cut at the first empty line of LF-normalized text.
 
     Without an empty line the whole text (less trailing LFs) is the header
     block and the body is ''.  A line of spaces is not empty.
     """
-    cols = _split_columns(normalize_line_endings(F.col(raw_col)))
-    return df.withColumns({"header_block": cols["header_block"], "body": cols["body"]})
+    keep = [c for c in df.columns if c not in ("header_block", "body")]
+    return _staged_split(df, raw_col, keep).drop("_text", "has_blank_line")
 
 
 def extract_headers(df: DataFrame, key: str = "path", block_col: str = "header_block") -> DataFrame:
@@ -80,14 +99,15 @@ def parse_messages(df: DataFrame, raw_col: str = "raw", path_col: str = "path",
     header column is null and ``body`` is ''.  Header columns take the first
     header whose name matches ignoring case; missing is null, empty is ''.
     """
-    text = normalize_line_endings(F.col(raw_col))
-    staged = df.select(
-        F.col(path_col).alias("path"),
+    src = df.select(F.col(path_col).alias("path"), *keep, F.col(raw_col).alias("_raw"))
+    split = _staged_split(src, "_raw", ["path", *keep])
+    staged = split.select(
+        "path",
         *keep,
-        starts_with_header(text).alias("parse_ok"),
-        *[c.alias(n) for n, c in _split_columns(text).items() if n != "has_blank_line"],
+        starts_with_header(F.col("_text")).alias("parse_ok"),
+        "body",
+        header_array(F.col("header_block")).alias("_headers"),
     )
-    staged = staged.select("path", *keep, "parse_ok", "body", header_array(F.col("header_block")).alias("_headers"))
     user, folder, file_no = path_segments(F.col("path"))
     ok = F.col("parse_ok")
     return staged.select(

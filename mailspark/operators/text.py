@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailspark.functions.stopwords import ENGLISH_STOP_WORDS
-from mailspark.functions.text import drop_words, normalize_word
+from mailspark.functions.text import normalize_word
 from mailspark.functions.text import tokenize as tokenize_expr
 
 DEFAULT_VOCAB_SIZE = 50
@@ -34,9 +34,18 @@ def remove_stop_words(
     in_col: str = "tokens",
     out_col: str = "tokens",
 ) -> DataFrame:
-    """Drop stop words (compared ignoring case), keeping order and repeats."""
+    """Drop stop words (compared ignoring case), keeping order and repeats.
+
+    Uses Spark's ``StopWordsRemover``: a JVM hash-set lookup per token.
+    """
     words = ENGLISH_STOP_WORDS if stop_words is None else tuple(stop_words)
-    return df.withColumn(out_col, drop_words(F.col(in_col), [w.lower() for w in words]))
+    lowered = sorted({w.lower() for w in words})
+    if not lowered:
+        return df.withColumn(out_col, F.col(in_col)) if out_col != in_col else df
+    tmp = "_stopped" if out_col == in_col else out_col
+    remover = StopWordsRemover(inputCol=in_col, outputCol=tmp, stopWords=lowered, caseSensitive=False, locale="en_US")
+    out = remover.transform(df)
+    return out.drop(in_col).withColumnRenamed(tmp, out_col) if out_col == in_col else out
 
 
 def stop_words_from_table(stop_table: DataFrame, lists: Sequence[str]) -> list[str]:
