@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mailspark.functions.addresses import normalize_address
 from mailspark.functions.dates import parse_mail_date, utc_month
 from mailspark.functions.text import decode_utf8, normalize_line_endings
-from mailspark.operators import analytics, duplicates, graph, mail, sketches, stored_models, text
+from mailspark.operators import analytics, duplicates, graph, mail, sketches, stored_models, text, threads
 from mailspark.operators import topics as T
 from mailspark.plans import tables, training
 from mailspark.plans.tables import table
@@ -199,6 +199,10 @@ def address_components(spark: SparkSession, d: str) -> DataFrame:
     return comps.select(F.col("node").alias("address"), "component", "size")
 
 
+def thread_reconstruction(spark: SparkSession, d: str) -> DataFrame:
+    return threads.reply_links(tables.dated_emails(spark, d))
+
+
 def approx_distinct_senders(spark: SparkSession, d: str) -> DataFrame:
     dated = tables.dated_emails(spark, d).withColumn("month", utc_month(F.col("sent_at")))
     est = sketches.approx_distinct(dated, "month", normalize_address(F.col("from_addr")), rsd=0.01)

@@ -174,3 +174,36 @@ def test_dates_days_and_lateness(spark, sf001):
             assert abs(late[p] - (mod - r.sent_at).total_seconds() / 3600) < 1e-9
         else:
             assert p not in late
+
+
+def test_reply_links_against_sorted_threads(spark, odd_dir):
+    import re
+
+    from mailspark.operators import threads
+
+    got = {r.path: r for r in Q.thread_reconstruction(spark, odd_dir).collect()}
+    dated = [r.asDict() for r in Q.parse_message_dates(spark, odd_dir).collect()]
+    sent = {r["path"]: r["sent_at"] for r in dated}
+    first = {}
+    for e in _ingested(odd_dir):
+        if not e["parse_ok"] or sent.get(e["path"]) is None or e["subject"] is None:
+            continue
+        key = re.sub(r"^(?:(?:re|fw|fwd):\s*)+", "", e["subject"].lower())
+        key = re.sub(r"\s+", " ", key).strip(" ")
+        if not key:
+            continue
+        msg = e["message_id"] if e["message_id"] is not None else e["path"]
+        cand = (sent[e["path"]], e["path"], e["message_id"], key, bool(re.match(r"(?i)^\s*(?:re|fw|fwd)\s*:", e["subject"])))
+        if msg not in first or cand < first[msg][0]:
+            first[msg] = (cand, msg)
+    rows = sorted(((c[3], c[0], m.encode(), c) for c, m in first.values()))
+    assert set(got) == {r[3][1] for r in rows}
+    for i, (thread, _, _, c) in enumerate(rows):
+        g = got[c[1]]
+        if c[4] and i > 0 and rows[i - 1][0] == thread:
+            assert g.parent_path == rows[i - 1][3][1]
+        else:
+            assert g.parent_path is None
+    # A small number of partitions still splits threads across partitions.
+    again = threads.reply_links(Q.tables.dated_emails(spark, odd_dir), partitions=3)
+    assert {(r.path, r.parent_path) for r in again.collect()} == {(p, r.parent_path) for p, r in got.items()}
