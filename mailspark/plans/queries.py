@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mailspark.functions.addresses import normalize_address
 from mailspark.functions.dates import parse_mail_date, utc_month
 from mailspark.functions.text import decode_utf8, normalize_line_endings
-from mailspark.operators import analytics, duplicates, graph, mail, sketches, stored_models, text, threads
+from mailspark.operators import analytics, duplicates, graph, mail, neighbors, sketches, stored_models, text, threads
 from mailspark.operators import topics as T
 from mailspark.plans import tables, training
 from mailspark.plans.tables import table
@@ -416,6 +416,22 @@ def topic_share_by_folder(spark: SparkSession, d: str) -> DataFrame:
     return per.join(totals, "folder").select("folder", "topic", "documents", (F.col("documents") / F.col("_total")).alias("share"))
 
 
+def similar_messages(spark: SparkSession, d: str) -> DataFrame:
+    """For each held-out message, the five training messages with the closest topic mixture.
+
+    Both sides are scored by the one trained model; messages without any
+    vocabulary term take no part.  Similarity is the cosine of the mixtures,
+    ties go to the smaller training path.
+    """
+    model = trained_model(spark, d)
+    held = training.score_documents(model, _holdout_docs(spark, d))
+    train = _training_mixtures(spark, d).select("path", "mixture")
+    found = neighbors.nearest_by_cosine(held, train, k=5)
+    return found.select(
+        F.col("key").alias("path"), "rank", F.col("similar_key").alias("similar_path"), "similarity"
+    )
+
+
 # ---------------------------------------------------------------- stored models
 
 
