@@ -30,7 +30,9 @@ def sender() -> Column:
 
 def top_n_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n: int) -> DataFrame:
     w = Window.partitionBy(*group_cols).orderBy(*order)
-    return df.withColumn("rank", (F.row_number().over(w) - 1).cast("int")).where(F.col("rank") < n)
+    # Filtering on row_number() itself lets Spark cut each group to n rows before the shuffle.
+    ranked = df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n)
+    return ranked.withColumn("rank", (F.col("_n") - 1).cast("int")).drop("_n")
 
 
 def mailbox_folder_counts(ingested: DataFrame) -> DataFrame:

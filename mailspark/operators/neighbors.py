@@ -29,7 +29,8 @@ still hold one of its best matches:
 Only bounded tables reach the driver or are broadcast: the centres (at most
 ``max_cells`` rows) and the per-cell counts and radii.  Cell assignment and
 the bound test are numpy matrix products inside ``mapInPandas``, one batch of
-rows at a time.
+rows at a time.  The task-side functions are closures over numpy and pandas
+only, so executors can run them without this package installed.
 """
 
 from __future__ import annotations
@@ -67,6 +68,8 @@ def _collapse(units: DataFrame, k: int) -> DataFrame:
 
 
 def _matrix(values) -> np.ndarray:
+    # Driver side only: task-side functions inline this so that executors
+    # need numpy and pandas but not this package.
     return np.stack([np.asarray(v, dtype=np.float64) for v in values]) if len(values) else np.zeros((0, 0))
 
 
@@ -75,7 +78,7 @@ def _assign(centres: np.ndarray):
         for pdf in batches:
             if pdf.empty:
                 continue
-            sims = _matrix(pdf["u"].values) @ centres.T
+            sims = np.vstack(pdf["u"].values).astype(np.float64) @ centres.T
             cell = sims.argmax(axis=1)
             best = np.clip(sims[np.arange(len(cell)), cell], -1.0, 1.0)
             yield pd.DataFrame({"cell": cell.astype(np.int32), "u": pdf["u"], "keys": pdf["keys"], "angle": np.arccos(best)})
@@ -91,7 +94,7 @@ def _visits(centres: np.ndarray, radius: np.ndarray, weight: np.ndarray, k: int)
         for pdf in batches:
             for start in range(0, len(pdf), _CHUNK):
                 part = pdf.iloc[start : start + _CHUNK]
-                sims = np.clip(_matrix(part["u"].values) @ centres.T, -1.0, 1.0)
+                sims = np.clip(np.vstack(part["u"].values).astype(np.float64) @ centres.T, -1.0, 1.0)
                 order = np.argsort(-sims, axis=1, kind="stable")
                 ranked = np.take_along_axis(sims, order, axis=1)
                 counted = np.cumsum(weight[order], axis=1)
@@ -116,7 +119,7 @@ def _block_best(k: int):
     def run(qs: pd.DataFrame, ms: pd.DataFrame) -> pd.DataFrame:
         if qs.empty or ms.empty:
             return pd.DataFrame({"key": [], "similar_key": [], "similarity": []})
-        sims = np.clip(_matrix(qs["u"].values) @ _matrix(ms["u"].values).T, 0.0, 1.0)
+        sims = np.clip(np.vstack(qs["u"].values).astype(np.float64) @ np.vstack(ms["u"].values).astype(np.float64).T, 0.0, 1.0)
         m = sims.shape[1]
         edge = np.partition(sims, m - k, axis=1)[:, m - k] if m > k else sims.min(axis=1)
         qi, mi = np.nonzero(sims >= edge[:, None])

@@ -20,6 +20,23 @@ from pyspark.sql import types as T
 from mailspark.sources.models import UnusableModelError
 
 
+MAX_STORED_MODELS = 10_000
+# Vocabulary terms over all models that may be shipped to every executor.
+MAX_BROADCAST_TERMS = 2_000_000
+
+
+def model_vocabularies(models: DataFrame) -> DataFrame:
+    """``model_id, vocabulary``, marked for broadcast only when its size is within bounds.
+
+    Beyond ``MAX_STORED_MODELS`` models or ``MAX_BROADCAST_TERMS`` terms the
+    list is joined with a shuffle instead.
+    """
+    vocab = models.select("model_id", "vocabulary")
+    size = vocab.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("vocabulary")).alias("terms")).first()
+    small = size["n"] <= MAX_STORED_MODELS and (size["terms"] or 0) <= MAX_BROADCAST_TERMS
+    return F.broadcast(vocab) if small else vocab
+
+
 def normalized_weights(weights: DataFrame) -> DataFrame:
     """Add ``share``: each weight over its topic's total weight."""
     totals = weights.groupBy("model_id", "topic").agg(F.sum("weight").alias("_total"))
@@ -29,8 +46,8 @@ def normalized_weights(weights: DataFrame) -> DataFrame:
 def describe_stored_topics(weights: DataFrame, n: int = 20) -> DataFrame:
     """``model_id, topic, rank, term_id, weight``: heaviest terms per topic, normalized."""
     w = Window.partitionBy("model_id", "topic").orderBy(F.desc("share"), F.asc("term_id"))
-    ranked = normalized_weights(weights).withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
-    return ranked.where(F.col("rank") < n).select(
+    ranked = normalized_weights(weights).withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n)
+    return ranked.withColumn("rank", (F.col("_n") - 1).cast("int")).select(
         "model_id", F.col("topic").cast("int"), "rank", F.col("term_id").cast("int"), F.col("share").alias("weight")
     )
 
@@ -38,8 +55,7 @@ def describe_stored_topics(weights: DataFrame, n: int = 20) -> DataFrame:
 def stored_topic_terms(weights: DataFrame, models: DataFrame, n: int = 20) -> DataFrame:
     """``describe_stored_topics`` plus ``term`` from the model's own vocabulary (null if absent)."""
     d = describe_stored_topics(weights, n)
-    vocab = models.select("model_id", "vocabulary")
-    return d.join(F.broadcast(vocab), "model_id", "left").select(
+    return d.join(model_vocabularies(models), "model_id", "left").select(
         "model_id", "topic", "rank", "term_id", F.try_element_at("vocabulary", F.col("term_id") + 1).alias("term"), "weight"
     )
 
@@ -49,7 +65,7 @@ def term_home_topics(weights: DataFrame, models: DataFrame) -> DataFrame:
     best = normalized_weights(weights).groupBy("model_id", "term_id").agg(
         F.max(F.struct(F.col("share"), (-F.col("topic")).alias("neg_topic"))).alias("b")
     )
-    return best.join(F.broadcast(models.select("model_id", "vocabulary")), "model_id", "left").select(
+    return best.join(model_vocabularies(models), "model_id", "left").select(
         "model_id",
         F.col("term_id").cast("int"),
         F.try_element_at("vocabulary", F.col("term_id") + 1).alias("term"),
@@ -82,9 +98,6 @@ def topic_similarity(weights: DataFrame) -> DataFrame:
     return pairs.select("model_id", F.col("topic_a").cast("int"), F.col("topic_b").cast("int"), cosine.alias("cosine"))
 
 
-MAX_STORED_MODELS = 10_000
-
-
 def topic_alignment(weights: DataFrame, models: DataFrame, top: int = 10) -> DataFrame:
     """``model_a, topic_a, model_b, topic_b, jaccard``: best match of each topic in every other model.
 
@@ -156,7 +169,10 @@ def model_iteration_stats(models: DataFrame) -> DataFrame:
 def validate_models(models: DataFrame, weights: DataFrame) -> DataFrame:
     """``model_id, k, vocab_size, cells, complete, has_vocabulary, priors_ok, usable``."""
     m = models.select("model_id", "k", "vocab_size", "vocabulary", "doc_concentration")
-    joined = weights.join(F.broadcast(m.select("model_id", "k", "vocab_size")), "model_id")
+    shape = m.select("model_id", "k", "vocab_size")
+    if shape.count() <= MAX_STORED_MODELS:
+        shape = F.broadcast(shape)
+    joined = weights.join(shape, "model_id")
     in_range = (F.col("topic") >= 0) & (F.col("topic") < F.col("k")) & (F.col("term_id") >= 0) & (F.col("term_id") < F.col("vocab_size"))
     per_model = joined.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("cells"),

@@ -112,7 +112,7 @@ def top_terms_per_group(
         .agg(F.count(F.lit(1)).alias("term_count"))
     )
     w = Window.partitionBy(group_col).orderBy(F.desc("term_count"), F.asc("term"))
-    ranked = counts.withColumn("rank", (F.row_number().over(w) - 1).cast("int")).where(F.col("rank") < n)
+    ranked = counts.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).withColumn("rank", (F.col("_n") - 1).cast("int"))
     return ranked.select(group_col, "rank", "term", "term_count")
 
 
