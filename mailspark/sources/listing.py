@@ -31,16 +31,43 @@ def version_order() -> Column:
     return F.struct("modified", "length", "content")
 
 
+# Repeated paths whose names may be shipped to every executor as a set.
+MAX_BROADCAST_REPEATS = 2_000_000
+
+
 def current_versions(listing: DataFrame, with_listings: bool = False) -> DataFrame:
     """One row per distinct path: its current version.
 
-    Shuffles once on ``path``; a path is listed only a few times, so the key
-    has no hot values even when one mailbox holds a large share of the files.
+    Most paths are listed once, so the file bytes should not cross the
+    network just to find that out.  Listings are first counted per path,
+    reading only the ``path`` column; when the repeated paths are few enough
+    to broadcast, single-listed rows pass through a broadcast anti-join
+    without a shuffle and only the repeated rows are reduced on ``path``.
+    Beyond ``MAX_BROADCAST_REPEATS`` every row goes through that reduction.
+    Only a listing with fewer input splits than task slots, so at most a few
+    splits of data, is spread over the slots with a round-robin shuffle.
+    A path is listed only a few times, so the key has no hot values even
+    when one mailbox holds a large share of the files.
     """
-    agg = [F.max(version_order()).alias("v")]
+    counts = listing.groupBy("path").agg(F.count(F.lit(1)).alias("listings"))
+    repeated = counts.where(F.col("listings") > 1)
+    if repeated.count() > MAX_BROADCAST_REPEATS:
+        return _reduce_versions(listing.join(counts, "path"), with_listings)
+    repeated = F.broadcast(repeated)
+    single = listing.join(repeated, "path", "left_anti").select("path", "modified", "length", "content")
+    # A listing read in fewer splits than there are task slots is at most a
+    # few splits of data; spreading it keeps the parse that follows parallel.
+    slots = listing.sparkSession.sparkContext.defaultParallelism
+    if listing.rdd.getNumPartitions() < slots:
+        single = single.repartition(slots)
     if with_listings:
-        agg.append(F.count(F.lit(1)).alias("listings"))
-    out = listing.groupBy("path").agg(*agg)
+        single = single.withColumn("listings", F.lit(1).cast("long"))
+    multi = _reduce_versions(listing.join(repeated, "path"), with_listings)
+    return single.unionByName(multi)
+
+
+def _reduce_versions(rows: DataFrame, with_listings: bool) -> DataFrame:
+    out = rows.groupBy("path", "listings").agg(F.max(version_order()).alias("v"))
     cols = ["path", "v.modified", "v.length", "v.content"]
     if with_listings:
         cols.append("listings")
