@@ -33,41 +33,59 @@ def version_order() -> Column:
 
 # Repeated paths whose names may be shipped to every executor as a set.
 MAX_BROADCAST_REPEATS = 2_000_000
+# Repeated paths that are collected once and carried in the plan as a local table.
+MAX_COLLECTED_REPEATS = 100_000
 
 
-def current_versions(listing: DataFrame, with_listings: bool = False) -> DataFrame:
+def current_versions(listing: DataFrame, with_listings: bool = False, split_repeats: bool | None = None) -> DataFrame:
     """One row per distinct path: its current version.
 
-    Most paths are listed once, so the file bytes should not cross the
-    network just to find that out.  Listings are first counted per path,
-    reading only the ``path`` column; when the repeated paths are few enough
-    to broadcast, single-listed rows pass through a broadcast anti-join
-    without a shuffle and only the repeated rows are reduced on ``path``.
-    Beyond ``MAX_BROADCAST_REPEATS`` every row goes through that reduction.
-    Only a listing with fewer input splits than task slots, so at most a few
-    splits of data, is spread over the slots with a round-robin shuffle.
-    A path is listed only a few times, so the key has no hot values even
-    when one mailbox holds a large share of the files.
+    Most paths are listed once, and on a large archive their bytes should
+    not cross the network just to find that out.  With ``split_repeats``,
+    listings are first counted per path, reading only the ``path`` column;
+    when the repeated paths are few enough to broadcast, single-listed rows
+    pass through a broadcast anti-join without a shuffle and only the
+    repeated rows are reduced on ``path``.  Beyond ``MAX_BROADCAST_REPEATS``
+    every row goes through that reduction.
+
+    Without it every row is reduced in one shuffle on ``path``.  By default
+    that is chosen for a listing read in fewer splits than there are task
+    slots: at most a few splits of data, which the shuffle also spreads over
+    the slots for the parse that follows.  A path is listed only a few
+    times, so the key has no hot values even when one mailbox holds a large
+    share of the files.
     """
+    if split_repeats is None:
+        split_repeats = listing.rdd.getNumPartitions() >= listing.sparkSession.sparkContext.defaultParallelism
+    if not split_repeats:
+        return _reduce_versions(listing, with_listings, counted=False)
     counts = listing.groupBy("path").agg(F.count(F.lit(1)).alias("listings"))
     repeated = counts.where(F.col("listings") > 1)
-    if repeated.count() > MAX_BROADCAST_REPEATS:
+    few = repeated.limit(MAX_COLLECTED_REPEATS + 1).collect()
+    if len(few) <= MAX_COLLECTED_REPEATS:
+        # A small set travels as a local table: every use of this listing in
+        # a plan broadcasts it without running the count again.
+        repeated = listing.sparkSession.createDataFrame(few, "path string, listings long")
+    elif repeated.count() > MAX_BROADCAST_REPEATS:
         return _reduce_versions(listing.join(counts, "path"), with_listings)
     repeated = F.broadcast(repeated)
     single = listing.join(repeated, "path", "left_anti").select("path", "modified", "length", "content")
-    # A listing read in fewer splits than there are task slots is at most a
-    # few splits of data; spreading it keeps the parse that follows parallel.
-    slots = listing.sparkSession.sparkContext.defaultParallelism
-    if listing.rdd.getNumPartitions() < slots:
-        single = single.repartition(slots)
     if with_listings:
         single = single.withColumn("listings", F.lit(1).cast("long"))
     multi = _reduce_versions(listing.join(repeated, "path"), with_listings)
     return single.unionByName(multi)
 
 
-def _reduce_versions(rows: DataFrame, with_listings: bool) -> DataFrame:
-    out = rows.groupBy("path", "listings").agg(F.max(version_order()).alias("v"))
+def _reduce_versions(rows: DataFrame, with_listings: bool, counted: bool = True) -> DataFrame:
+    """Reduce ``rows`` to the current version per path.
+
+    ``counted`` rows carry their path's ``listings``; otherwise the count is
+    taken in the same aggregation.
+    """
+    if counted:
+        out = rows.groupBy("path", "listings").agg(F.max(version_order()).alias("v"))
+    else:
+        out = rows.groupBy("path").agg(F.max(version_order()).alias("v"), F.count(F.lit(1)).alias("listings"))
     cols = ["path", "v.modified", "v.length", "v.content"]
     if with_listings:
         cols.append("listings")

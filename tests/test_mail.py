@@ -118,3 +118,36 @@ def test_dates(spark):
         F.date_format("p.sent_at", "yyyy-MM-dd HH:mm:ss").alias("t"), "p.utc_offset_minutes"
     ).collect()
     assert [(r.t, r.utc_offset_minutes) for r in got] == [(c[1], c[2]) for c in cases]
+
+
+def test_current_versions_strategies_agree(spark, odd_dir):
+    import datetime
+
+    from mailspark.sources import listing
+
+    t0 = datetime.datetime(2001, 5, 1, 12, 0)
+    t1 = datetime.datetime(2001, 5, 2, 12, 0)
+    # Made-up listing: a path copied twice with the same time (longer wins),
+    # one with the same time and length (greater bytes win), one listed once.
+    rows = [
+        ("/m/a/inbox/1", t0, 3, b"abc"),
+        ("/m/a/inbox/1", t0, 4, b"abcd"),
+        ("/m/a/inbox/2", t1, 2, b"ab"),
+        ("/m/a/inbox/2", t1, 2, b"ac"),
+        ("/m/a/inbox/2", t0, 9, b"zzzzzzzzz"),
+        ("/m/a/inbox/3", t0, 1, b"q"),
+    ]
+    made = spark.createDataFrame(rows, listing.LISTING_SCHEMA)
+    odd = spark.read.parquet(f"{odd_dir}/mail_files.parquet")
+    for df in (made, odd):
+        got = {}
+        for split in (False, True):
+            out = listing.current_versions(df, with_listings=True, split_repeats=split)
+            got[split] = sorted((r.path, r.modified, r.length, bytes(r.content), r.listings) for r in out.collect())
+        assert got[False] == got[True]
+        assert len(got[True]) == df.select("path").distinct().count()
+    made_out = listing.current_versions(made, with_listings=True, split_repeats=True).collect()
+    by_path = {r.path: (r.length, bytes(r.content), r.listings) for r in made_out}
+    assert by_path["/m/a/inbox/1"] == (4, b"abcd", 2)
+    assert by_path["/m/a/inbox/2"] == (2, b"ac", 3)
+    assert by_path["/m/a/inbox/3"] == (1, b"q", 1)
