@@ -24,6 +24,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     spark = edges.sparkSession
     fs.ensure_checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u").isNotNull() & F.col("v").isNotNull())
+    # Edges and nodes both come from the input, so it is computed once.
+    e = e.checkpoint(eager=True)
     sym = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).where(F.col("u") != F.col("v")).distinct()
     sym = sym.checkpoint(eager=True)
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
