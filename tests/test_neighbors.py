@@ -130,3 +130,43 @@ def test_similar_messages_matches_brute_force(spark, sf0001):
         for r, (sim, ck) in zip(rs, expected[p]):
             assert abs(r.similarity - sim) < 1e-9
     assert got.where(F.col("similarity") > 1).count() == 0
+
+
+def test_task_functions_need_only_numpy_and_pandas(tmp_dir):
+    """Executors may lack this package: the shipped functions must unpickle without it."""
+    import os
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from mailspark.operators import neighbors
+    from mailspark.streaming import mail_stream
+
+    centres = np.eye(3)
+    shipped = {
+        "assign": neighbors._assign(centres),
+        "visits": neighbors._visits(centres, np.array([0.1, 0.1, np.inf]), np.array([1, 2, 1]), 2),
+        "block": neighbors._block_best(2),
+        "first": mail_stream._first_arrival(),
+    }
+    blob = os.path.join(tmp_dir, "shipped.pkl")
+    with open(blob, "wb") as f:
+        f.write(cloudpickle.dumps(shipped))
+    script = (
+        "import pickle, sys\n"
+        "import numpy as np, pandas as pd\n"
+        "fns = pickle.load(open(sys.argv[1], 'rb'))\n"
+        "u = pd.Series([np.array([1.0, 0.0, 0.0]), np.array([0.6, 0.8, 0.0])])\n"
+        "pts = pd.DataFrame({'u': u, 'keys': [['a'], ['b', 'c']]})\n"
+        "print(len(pd.concat(fns['assign'](iter([pts])))))\n"
+        "print(len(pd.concat(fns['visits'](iter([pd.DataFrame({'key': ['q1', 'q2'], 'u': u})])))))\n"
+        "print(len(fns['block'](pd.DataFrame({'key': ['q1'], 'u': u[:1]}), pts)))\n"
+        "import sys; assert 'mailspark' not in sys.modules\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script, blob], cwd=tmp_dir, env=env, capture_output=True, text=True, timeout=120)
+    assert out.returncode == 0, out.stderr
+    assigned, visits, best = out.stdout.split()
+    # Two points assigned, each query visits at least one cell, two neighbours kept.
+    assert assigned == "2" and int(visits) >= 2 and best == "2"
