@@ -68,12 +68,13 @@ def near_duplicate_pairs(
     """
     sets = docs.select(key, F.array_sort(F.array_distinct(tokens_col)).alias("s")).where(F.size("s") >= min_tokens)
     sets = sets.withColumn("set_key", F.sha2(F.to_json("s"), 256))
-    groups = sets.groupBy("set_key").agg(
-        F.first("s").alias("s"), F.sort_array(F.collect_list(key)).alias("members")
-    )
-    # Four branches read the groups; materialize them once in the shared folder.
+    # Several branches read the sets and the groups; materialize them once in
+    # the shared folder.  Members stay one row per path, never one array per
+    # group, so a set shared by a large share of the mail is never collected.
     fs.ensure_checkpoint_dir(docs.sparkSession)
-    groups = groups.checkpoint(eager=True)
+    sets = sets.checkpoint(eager=True)
+    groups = sets.groupBy("set_key").agg(F.first("s").alias("s")).checkpoint(eager=True)
+    members = sets.select(F.col(key).alias("p"), "set_key")
     sig = minhash_signatures(groups, "set_key", "s", bands * rows_per_band)
     band_keys = [
         F.xxhash64(F.lit(b), *[F.col(f"h{b * rows_per_band + j}") for j in range(rows_per_band)])
@@ -88,25 +89,26 @@ def near_duplicate_pairs(
         .select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb"))
         .distinct()
     )
-    ga = groups.select(F.col("set_key").alias("ka"), F.col("s").alias("sa"), F.col("members").alias("ma"))
-    gb = groups.select(F.col("set_key").alias("kb"), F.col("s").alias("sb"), F.col("members").alias("mb"))
+    ga = groups.select(F.col("set_key").alias("ka"), F.col("s").alias("sa"))
+    gb = groups.select(F.col("set_key").alias("kb"), F.col("s").alias("sb"))
     verified = (
         candidates.join(ga, "ka")
         .join(gb, "kb")
         .select(
-            "ma",
-            "mb",
+            "ka",
+            "kb",
             (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
         )
         .where(F.col("jaccard") >= threshold)
     )
-    across = verified.select(F.explode("ma").alias("p"), "mb", "jaccard").select(
-        "p", F.explode("mb").alias("q"), "jaccard"
-    )
+    ma = members.select("p", F.col("set_key").alias("ka"))
+    mb = members.select(F.col("p").alias("q"), F.col("set_key").alias("kb"))
+    across = verified.join(ma, "ka").join(mb, "kb").select("p", "q", "jaccard")
+    # Copies with one token set pair up among themselves with Jaccard 1.
     within = (
-        groups.where(F.size("members") >= 2)
-        .select(F.posexplode("members").alias("i", "p"), "members")
-        .select("p", F.explode(F.slice("members", F.col("i") + 2, 1 << 30)).alias("q"), F.lit(1.0).alias("jaccard"))
+        ma.join(mb, F.col("ka") == F.col("kb"))
+        .where(F.col("p") < F.col("q"))
+        .select("p", "q", F.lit(1.0).alias("jaccard"))
     )
     pairs = across.unionByName(within)
     return pairs.select(
