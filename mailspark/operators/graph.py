@@ -1,60 +1,63 @@
-"""Connected components of an undirected graph with string node ids.
-
-Min-label propagation with pointer jumping: each round every node takes the
-smallest label among itself and its neighbours, then the label of its label.
-Labels only decrease and stay inside the component, so at the fixed point each
-node carries the smallest node id of its component.  Pointer jumping makes
-long chains converge in a logarithmic number of rounds.  Labels are
-checkpointed every round, so lineage stays short and a lost executor costs at
-most one round.  A hub node never has its neighbours collected: minima are
-combined map-side and joins rely on adaptive skew handling.
+"""Connected components of an undirected graph.
+
+Every round rewires the edges twice.  The first step points all larger
+neighbours of a node at the smallest node in its neighbourhood; the second
+does the same for the smaller neighbours.  Both keep the components as they
+are and turn each into a star around its smallest node.  A chain of length L
+needs about log L rounds whatever the order of its ids, so there is no limit
+on rounds.  Edges never outgrow the input.  They are checkpointed each round:
+lineage stays short, and a lost executor costs one round at most.  The
+neighbours of a hub are never collected: minima combine before the shuffle
+and joins may split a hub's rows.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailspark.sources import fs
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """``node, component``: the smallest node reachable from each node (itself included)."""
-    spark = edges.sparkSession
-    fs.ensure_checkpoint_dir(spark)
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and an order-free digest of them."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def _larger_neighbours(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    larger = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    return larger.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _smaller_neighbours(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component``: the smallest node reachable from each node (itself included).
+
+    Edges with a null end are ignored; a self-loop only names its node.
+    """
+    fs.ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u").isNotNull() & F.col("v").isNotNull())
     # Edges and nodes both come from the input, so it is computed once.
-    e = e.checkpoint(eager=True)
-    sym = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).where(F.col("u") != F.col("v")).distinct()
-    sym = sym.checkpoint(eager=True)
+    e = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for round_no in range(max_rounds):
-        neighbour_min = (
-            sym.join(labels.select(F.col("node").alias("v"), F.col("label").alias("lv")), "v")
-            .groupBy("u")
-            .agg(F.min("lv").alias("m"))
-        )
-        step = (
-            labels.join(neighbour_min, labels["node"] == neighbour_min["u"], "left")
-            .select("node", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        hop = step.select(F.col("node").alias("l"), F.col("label").alias("ll"))
-        jumped = (
-            step.join(hop, step["label"] == hop["l"], "left")
-            .select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        step.unpersist()
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
+    links = e.where(F.col("u") != F.col("v"))
+    state = _state(links)
+    while state[0]:
+        links = _smaller_neighbours(_larger_neighbours(links)).checkpoint()
+        before, state = state, _state(links)
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    roots = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

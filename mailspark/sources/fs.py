@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -64,3 +66,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for tables a job writes, below the shared checkpoint folder."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/work/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared checkpoint folder and read back.
+
+    Later steps read the stored rows, so neither a lost executor nor a second
+    use computes them again.  The folder goes when the application ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    atexit.register(_remove, *_fs_path(spark, path))
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(hadoop_fs, path) -> None:
+    try:
+        hadoop_fs.delete(path, True)
+    except (Py4JError, OSError):
+        pass  # the session's JVM has already ended
