@@ -95,7 +95,12 @@ def repeated_starts(bodies: list[bytes], window: int) -> tuple[np.ndarray, np.nd
     neighbour after it.  Windows that leave their body count as unequal.
     """
     data = np.frombuffer(b"".join(bodies), dtype=np.uint8)
-    n, rank, known = len(data), data.astype(np.uint64), 1
+    n, known = len(data), min(8, window)
+    padded = np.concatenate((data, np.zeros(known, dtype=np.uint8))).astype(np.uint64)
+    first = np.zeros(n, dtype=np.uint64)
+    for k in range(known):
+        first = first << np.uint64(8) | padded[k : k + n]
+    rank = np.unique(first, return_inverse=True)[1].astype(np.uint64)
     while known < window:
         step = min(known, window - known)
         second = np.zeros(n, dtype=np.uint64)
