@@ -7,14 +7,14 @@ with the greatest sum of scores.  A BPE model keeps the one that merging pairs
 by score would give: a piece fits after another exactly when merging the two
 together leaves both as they are, and just one piece fits at each position.
 
-No piece has a word boundary inside, so each word is encoded on its own and
-remembered.  Characters without a piece become byte pieces.
+No piece has a word boundary inside or joins a word to a full stop, so words
+and marks are encoded on their own and remembered.  Characters without a piece become byte pieces.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 BPE, UNIGRAM = "bpe", "unigram"
 SPACE = "▁"
 # Words and pairs of pieces that a task remembers before it starts afresh.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 1_000_000
 # What an unknown character costs more than the worst piece of a unigram model.
 UNKNOWN_PENALTY = 10.0
 
@@ -96,8 +96,10 @@ class Encoder:
         for i in model.usable if model.kind == UNIGRAM else model.merges:
             self.automaton.add_word(model.pieces[i], (i, len(model.pieces[i])))
         self.automaton.make_automaton()
+        marks = re.escape("".join(sorted(_separate_marks(self.ids))))
+        self.word = re.compile(rf"{SPACE}*[^\W_]+(?=[{SPACE}{marks}]|\Z)|{SPACE}*[{marks}]+(?=[^\W_]|{SPACE}|\Z)|{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.words: dict[str, bytes] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
 
     def _stays(self, left: int, right: int) -> bool:
         """Whether merging would leave two neighbouring pieces as they are.
@@ -121,18 +123,19 @@ class Encoder:
 
     def _merge_order(self, word: str) -> list[int]:
         """The segmentation by merges; every prefix has just one last piece."""
-        fits, last, size = self.fits, [-1] * (len(word) + 1), [0] * (len(word) + 1)
+        fits, count = self.fits, len(self.model.pieces)
+        last, size = [-1] * (len(word) + 1), [0] * (len(word) + 1)
         for end, (piece, length) in self.automaton.iter(word):
             end += 1
             if size[end]:
                 continue
             before = last[end - length]
             if before >= 0:
-                fit = fits.get((before, piece))
+                fit = fits.get(before * count + piece)
                 if fit is None:
                     if len(fits) >= MAX_REMEMBERED:
                         fits.clear()
-                    fit = fits[before, piece] = self._stays(before, piece)
+                    fit = fits[before * count + piece] = self._stays(before, piece)
             else:
                 fit = end == length
             if fit:
@@ -173,18 +176,20 @@ class Encoder:
         """The ids of a text as int32 bytes; an empty text has none."""
         if not text:
             return b""
-        return b"".join(map(self._word, _WORD.findall(SPACE + text.replace(" ", SPACE))))
-
-    def _word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            if len(self.words) >= MAX_REMEMBERED:
-                self.words.clear()
-            ids = self.words[word] = self.encode_word(word)
+        known, new = self.words, self._new_word
+        return b"".join([known.get(w) or new(w) for w in self.word.findall(SPACE + text.replace(" ", SPACE))])
+
+    def _new_word(self, word: str) -> bytes:
+        if len(self.words) >= MAX_REMEMBERED:
+            self.words.clear()
+        ids = self.words[word] = self.encode_word(word)
         return ids
 
 
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+def _separate_marks(pieces: Iterable[str]) -> set[str]:
+    """Line ends and marks that no piece joins to a letter or digit."""
+    marks = {c for p in pieces for c in p if not c.isalnum() and c not in (SPACE, "_")} | {"\n"}
+    return marks - {c for p in pieces for a, b in zip(p, p[1:]) for c, other in ((a, b), (b, a)) if other.isalnum()}
 
 
 def byte_table(model: PieceModel) -> list[bytes]:
