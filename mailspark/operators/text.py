@@ -78,18 +78,34 @@ def term_totals(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     return docs.select(F.explode(tokens_col).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
 
 
-def term_document_frequency(docs: DataFrame, key: str = "path", tokens_col: str = "tokens") -> DataFrame:
-    """``term, doc_count, term_count`` over all documents.
+def term_document_frequency(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """``term, doc_count, term_count`` over all documents, one row each.
 
-    Counts per (document, term) first, so the second aggregation sees each
-    document at most once per term.
+    A sorted document has its equal terms side by side, so the first of each
+    run marks the document, and one aggregation by term counts both.
     """
-    per_doc = (
-        docs.select(key, F.explode(tokens_col).alias("term"))
-        .groupBy(key, "term")
-        .agg(F.count(F.lit(1)).alias("n"))
+    ordered = F.sort_array(F.col(tokens_col))
+    terms = docs.select(ordered.alias("t")).select(F.posexplode("t").alias("at", "term"), "t")
+    first = (F.col("at") == 0) | (F.get("t", F.col("at") - 1) != F.col("term"))
+    return terms.select("term", first.cast("int").alias("first")).groupBy("term").agg(
+        F.sum("first").alias("doc_count"), F.count(F.lit(1)).alias("term_count")
     )
-    return per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("doc_count"), F.sum("n").alias("term_count"))
+
+
+def document_keywords(docs: DataFrame, n: int = 5, key: str = "path", tokens_col: str = "tokens") -> DataFrame:
+    """``key, rank, term, weight``: the terms that best set each document apart.
+
+    A term weighs its occurrences in the document times ln((N + 1) / (d + 1)),
+    where d of all N documents contain it; ties go to the smaller term.
+    """
+    total = docs.count()
+    counts = docs.select(key, F.explode(tokens_col).alias("term")).groupBy(key, "term").agg(F.count(F.lit(1)).alias("n"))
+    spread = term_document_frequency(docs, tokens_col).select("term", "doc_count")
+    weight = F.round(F.col("n") * F.log((F.lit(total) + 1) / (F.col("doc_count") + 1)), 6)
+    weighed = counts.join(spread, "term").select(key, "term", weight.alias("weight"))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("weight"), F.asc("term")))
+    ranked = weighed.withColumn("place", place).where(F.col("place") <= n)
+    return ranked.select(key, (F.col("place") - 1).cast("int").alias("rank"), "term", "weight")
 
 
 def build_vocabulary(docs: DataFrame, size: int = DEFAULT_VOCAB_SIZE, tokens_col: str = "tokens") -> DataFrame:

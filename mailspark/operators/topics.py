@@ -2,8 +2,8 @@
 
 Fitting uses ``pyspark.ml.clustering.LDA``.  EM fits depend on the order in
 which documents are numbered, so the corpus is hash-partitioned on its key and
-sorted within partitions before the fit: the same data on the same number of
-partitions gives the same model.  Scoring goes through a ``LocalLDAModel``,
+sorted within partitions before the fit.  Their number is a setting saved with
+the model, so the same data gives the same model on any cluster.  Scoring goes through a ``LocalLDAModel``,
 whose k x V matrix is broadcast; inference then runs per document on the
 executors and never depends on which other documents are scored.
 """
@@ -24,12 +24,14 @@ from mailspark.sources import fs
 DEFAULT_SETTINGS: dict[str, Any] = {
     "k": 20,
     "max_iter": 50,
-    "doc_concentration": 3.5,
+    # None is the EM default that belongs to k, 50 / k + 1.
+    "doc_concentration": None,
     "topic_concentration": 1.1,
     "optimizer": "em",
     "seed": 42,
     "vocab_size": 50,
     "checkpoint_interval": 10,
+    "partitions": 16,
 }
 
 
@@ -55,10 +57,9 @@ def _prepare_checkpoints(spark: SparkSession) -> None:
     fs.ensure_checkpoint_dir(spark)
 
 
-def fixed_layout(corpus: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Hash-partition on ``key`` into a fixed number of sorted partitions."""
-    n = partitions or corpus.sparkSession.sparkContext.defaultParallelism
-    return corpus.repartition(n, key).sortWithinPartitions(key)
+def fixed_layout(corpus: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Hash-partition on ``key`` into sorted partitions, as many on every cluster."""
+    return corpus.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def fit_lda(
@@ -67,10 +68,10 @@ def fit_lda(
     max_iter: int = 50,
     seed: int = 42,
     optimizer: str = "em",
-    doc_concentration: float | None = 3.5,
+    doc_concentration: float | None = None,
     topic_concentration: float | None = 1.1,
     key: str = "path",
-    partitions: int | None = None,
+    partitions: int = DEFAULT_SETTINGS["partitions"],
     features_col: str = "features",
     checkpoint_interval: int = 10,
 ):

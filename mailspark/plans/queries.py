@@ -10,7 +10,7 @@ job must write a table, train a model or check a round trip first.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailspark.functions.addresses import normalize_address
@@ -266,6 +266,11 @@ def term_document_frequency(spark: SparkSession, d: str) -> DataFrame:
     return text.term_document_frequency(_training_tokens(spark, d))
 
 
+def message_keywords(spark: SparkSession, d: str) -> DataFrame:
+    """The five terms that best set each training message apart from the rest."""
+    return text.document_keywords(_training_tokens(spark, d))
+
+
 def vocabulary_by_folder(spark: SparkSession, d: str) -> DataFrame:
     return text.top_terms_per_group(_training_tokens(spark, d, keep=("folder",)), "folder", 10)
 
@@ -315,7 +320,8 @@ def save_topic_model(spark: SparkSession, d: str) -> DataFrame:
 
 
 def train_on_sent_folders(spark: SparkSession, d: str) -> DataFrame:
-    sent = listing.sent_folder_files(tables.current_tree(spark, d))
+    # The folder is part of the path, so other mail is left out before versions are reduced.
+    sent = listing.current_versions(listing.sent_folder_files(tables.training_listing(spark, d)))
     docs = mail.project_messages(mail.parse_files(sent))
     model, words = training.train_topic_model(docs, model_path=fs.work_dir(spark, "sent-model"))
     return words
@@ -350,9 +356,12 @@ def score_holdout_mail(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def holdout_perplexity(spark: SparkSession, d: str, model: T.TopicModel | None = None) -> DataFrame:
-    model = model or trained_model(spark, d)
-    vectors = training.vectors_for(model, _holdout_docs(spark, d))
+def holdout_perplexity(spark: SparkSession, d: str) -> DataFrame:
+    return _perplexity(spark, trained_model(spark, d), _holdout_docs(spark, d))
+
+
+def _perplexity(spark: SparkSession, model: T.TopicModel, docs: DataFrame) -> DataFrame:
+    vectors = training.vectors_for(model, docs)
     counted = vectors.select(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x).alias("n"))
     row = counted.agg(F.count(F.lit(1)).alias("documents"), F.sum("n").alias("tokens")).first()
     lp = T.log_perplexity(model, vectors)
@@ -362,11 +371,13 @@ def holdout_perplexity(spark: SparkSession, d: str, model: T.TopicModel | None =
 
 
 def choose_topic_count(spark: SparkSession, d: str, ks: tuple[int, ...] = (5, 10, 20, 40)) -> DataFrame:
+    # Both trees are parsed once; every fit reads the stored texts.
+    train = fs.written(tables.documents(spark, d).select("path", "text"), "training-texts")
+    held = fs.written(_holdout_docs(spark, d).select("path", "text"), "holdout-texts")
     rows = []
     for k in ks:
-        settings = {"k": k, "doc_concentration": 50.0 / k + 1.0}
-        model, _ = training.train_topic_model(tables.documents(spark, d), settings=settings)
-        r = holdout_perplexity(spark, d, model).first()
+        model, _ = training.train_topic_model(train, settings={"k": k})
+        r = _perplexity(spark, model, held).first()
         rows.append((k, r.tokens, r.log_perplexity))
     best = min(rows, key=lambda r: (r[2], r[0]))[0]
     return spark.createDataFrame(
@@ -401,10 +412,10 @@ def dominant_topic_by_month(spark: SparkSession, d: str) -> DataFrame:
 def sender_topic_profile(spark: SparkSession, d: str) -> DataFrame:
     labelled = T.dominant_topic(_training_mixtures(spark, d, keep=("from_addr",)))
     labelled = labelled.withColumn("sender", normalize_address(F.col("from_addr"))).where(F.col("sender").isNotNull())
-    per_topic = labelled.where(F.col("topic").isNotNull()).groupBy("sender", "topic").agg(F.count(F.lit(1)).alias("n"))
-    best = per_topic.groupBy("sender").agg(F.max(F.struct("n", (-F.col("topic")).alias("neg"))).alias("b"))
-    totals = labelled.groupBy("sender").agg(F.count(F.lit(1)).alias("documents"))
-    return totals.join(best, "sender", "left").select(
+    per_topic = labelled.groupBy("sender", "topic").agg(F.count(F.lit(1)).alias("n"))
+    best = F.max(F.when(F.col("topic").isNotNull(), F.struct("n", (-F.col("topic")).alias("neg"))))
+    profile = per_topic.groupBy("sender").agg(F.sum("n").alias("documents"), best.alias("b"))
+    return profile.select(
         "sender", "documents", (-F.col("b.neg")).cast("int").alias("topic"), (F.col("b.n") / F.col("documents")).alias("share")
     )
 
@@ -412,8 +423,8 @@ def sender_topic_profile(spark: SparkSession, d: str) -> DataFrame:
 def topic_share_by_folder(spark: SparkSession, d: str) -> DataFrame:
     labelled = T.dominant_topic(_training_mixtures(spark, d, keep=("folder",))).where(F.col("topic").isNotNull())
     per = labelled.groupBy("folder", "topic").agg(F.count(F.lit(1)).alias("documents"))
-    totals = labelled.groupBy("folder").agg(F.count(F.lit(1)).alias("_total"))
-    return per.join(totals, "folder").select("folder", "topic", "documents", (F.col("documents") / F.col("_total")).alias("share"))
+    total = F.sum("documents").over(Window.partitionBy("folder"))
+    return per.select("folder", "topic", "documents", (F.col("documents") / total).alias("share"))
 
 
 def similar_messages(spark: SparkSession, d: str) -> DataFrame:

@@ -20,7 +20,6 @@ def fit_topic_model(
     stop_words: list[str] | None = None,
     stop_lists: list[str] | None = None,
     key: str = "path",
-    partitions: int | None = None,
 ) -> tuple[T.TopicModel, DataFrame]:
     """Fit text features and LDA on ``key, text`` documents.
 
@@ -28,6 +27,8 @@ def fit_topic_model(
     persisted for reuse; callers release them with ``unpersist``.
     """
     s = {**T.DEFAULT_SETTINGS, **(settings or {})}
+    if s["optimizer"] == "em" and s["doc_concentration"] is None:
+        s["doc_concentration"] = 50.0 / int(s["k"]) + 1.0
     words = list(ENGLISH_STOP_WORDS if stop_words is None else stop_words)
     tokens = remove_stop_words(tokenize(docs.select(key, "text"), "text"), words).select(key, "tokens")
     tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
@@ -44,7 +45,7 @@ def fit_topic_model(
         doc_concentration=s.get("doc_concentration"),
         topic_concentration=s.get("topic_concentration"),
         key=key,
-        partitions=partitions,
+        partitions=int(s["partitions"]),
         checkpoint_interval=int(s.get("checkpoint_interval", 10)),
     )
     tokens.unpersist()
@@ -69,10 +70,9 @@ def train_topic_model(
     model_path: str | None = None,
     settings: dict[str, Any] | None = None,
     overwrite: bool = False,
-    partitions: int | None = None,
 ) -> tuple[T.TopicModel, DataFrame]:
     """Fit, optionally save, and report ``topic, rank, term, weight`` (20 terms per topic)."""
-    model, vectors = fit_topic_model(docs, settings, partitions=partitions)
+    model, vectors = fit_topic_model(docs, settings)
     vectors.unpersist()
     if model_path:
         save_topic_model(model, model_path, overwrite=overwrite)

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_folder(spark: SparkSession, glob: str) -> bool:
+    """Whether a glob matches at least one folder."""
+    fs, p = _fs_path(spark, glob)
+    return any(f.isDirectory() for f in fs.globStatus(p) or [])
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst``; atomic on HDFS and local file systems."""
     fs, s = _fs_path(spark, src)

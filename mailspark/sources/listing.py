@@ -31,65 +31,42 @@ def version_order() -> Column:
     return F.struct("modified", "length", "content")
 
 
-# Repeated paths whose names may be shipped to every executor as a set.
-MAX_BROADCAST_REPEATS = 2_000_000
-# Repeated paths that are collected once and carried in the plan as a local table.
-MAX_COLLECTED_REPEATS = 100_000
+# Bits of the map of repeated paths: two megabytes, whatever the archive's size.
+REPEAT_MAP_BITS = 1 << 24
+_BITMAP_BITS = 8 * 4096
 
 
-def current_versions(listing: DataFrame, with_listings: bool = False, split_repeats: bool | None = None) -> DataFrame:
+def _repeat_bit() -> Column:
+    return F.pmod(F.xxhash64("path"), F.lit(REPEAT_MAP_BITS)) + 1
+
+
+def _repeat_map(listing: DataFrame) -> DataFrame:
+    """``bucket, bits``: a bitmap in which every path listed more than once has its hash bit set."""
+    repeated = listing.groupBy("path").count().where(F.col("count") > 1).select(_repeat_bit().alias("bit"))
+    return repeated.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+
+
+def current_versions(listing: DataFrame, with_listings: bool = False) -> DataFrame:
     """One row per distinct path: its current version.
 
-    Most paths are listed once, and on a large archive their bytes should
-    not cross the network just to find that out.  With ``split_repeats``,
-    listings are first counted per path, reading only the ``path`` column;
-    when the repeated paths are few enough to broadcast, single-listed rows
-    pass through a broadcast anti-join without a shuffle and only the
-    repeated rows are reduced on ``path``.  Beyond ``MAX_BROADCAST_REPEATS``
-    every row goes through that reduction.
-
-    Without it every row is reduced in one shuffle on ``path``.  By default
-    that is chosen for a listing read in fewer splits than there are task
-    slots: at most a few splits of data, which the shuffle also spreads over
-    the slots for the parse that follows.  A path is listed only a few
-    times, so the key has no hot values even when one mailbox holds a large
-    share of the files.
-    """
-    if split_repeats is None:
-        split_repeats = listing.rdd.getNumPartitions() >= listing.sparkSession.sparkContext.defaultParallelism
-    if not split_repeats:
-        return _reduce_versions(listing, with_listings, counted=False)
-    counts = listing.groupBy("path").agg(F.count(F.lit(1)).alias("listings"))
-    repeated = counts.where(F.col("listings") > 1)
-    few = repeated.limit(MAX_COLLECTED_REPEATS + 1).collect()
-    if len(few) <= MAX_COLLECTED_REPEATS:
-        # A small set travels as a local table: every use of this listing in
-        # a plan broadcasts it without running the count again.
-        repeated = listing.sparkSession.createDataFrame(few, "path string, listings long")
-    elif repeated.count() > MAX_BROADCAST_REPEATS:
-        return _reduce_versions(listing.join(counts, "path"), with_listings)
-    repeated = F.broadcast(repeated)
-    single = listing.join(repeated, "path", "left_anti").select("path", "modified", "length", "content")
-    if with_listings:
-        single = single.withColumn("listings", F.lit(1).cast("long"))
-    multi = _reduce_versions(listing.join(repeated, "path"), with_listings)
-    return single.unionByName(multi)
-
-
-def _reduce_versions(rows: DataFrame, with_listings: bool, counted: bool = True) -> DataFrame:
-    """Reduce ``rows`` to the current version per path.
-
-    ``counted`` rows carry their path's ``listings``; otherwise the count is
-    taken in the same aggregation.
+    Most paths are listed once, and their bytes should not cross the network
+    just to find that out.  Listings are counted per path from the ``path``
+    column alone, and the repeated ones mark their hash in a bitmap of fixed
+    size that every task gets.  Rows without a mark pass straight through; the
+    others are reduced on ``path``.  A single-listed path that shares a mark
+    only costs its own way through that reduction.
     """
-    if counted:
-        out = rows.groupBy("path", "listings").agg(F.max(version_order()).alias("v"))
-    else:
-        out = rows.groupBy("path").agg(F.max(version_order()).alias("v"), F.count(F.lit(1)).alias("listings"))
-    cols = ["path", "v.modified", "v.length", "v.content"]
-    if with_listings:
-        cols.append("listings")
-    return out.select(*cols)
+    bits = F.broadcast(_repeat_map(listing))
+    position = F.bitmap_bit_position(_repeat_bit())
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = listing.join(bits, F.bitmap_bucket_number(_repeat_bit()) == F.col("bucket"), "left").withColumn(
+        "marked", F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    )
+    columns = ["path", "modified", "length", "content"]
+    single = marked.where(~F.col("marked")).select(*columns, F.lit(1).cast("long").alias("listings"))
+    versions = marked.where("marked").groupBy("path").agg(F.max(version_order()).alias("v"), F.count(F.lit(1)).alias("listings"))
+    out = single.unionByName(versions.select("path", "v.modified", "v.length", "v.content", "listings"))
+    return out if with_listings else out.drop("listings")
 
 
 def relative_path(path: Column, root: str | None = None) -> Column:

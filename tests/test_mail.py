@@ -120,7 +120,7 @@ def test_dates(spark):
     assert [(r.t, r.utc_offset_minutes) for r in got] == [(c[1], c[2]) for c in cases]
 
 
-def test_current_versions_strategies_agree(spark, odd_dir):
+def test_current_versions(spark, odd_dir, tmp_dir):
     import datetime
 
     from mailspark.sources import listing
@@ -139,14 +139,17 @@ def test_current_versions_strategies_agree(spark, odd_dir):
     ]
     made = spark.createDataFrame(rows, listing.LISTING_SCHEMA)
     odd = spark.read.parquet(f"{odd_dir}/mail_files.parquet")
-    for df in (made, odd):
-        got = {}
-        for split in (False, True):
-            out = listing.current_versions(df, with_listings=True, split_repeats=split)
-            got[split] = sorted((r.path, r.modified, r.length, bytes(r.content), r.listings) for r in out.collect())
-        assert got[False] == got[True]
-        assert len(got[True]) == df.select("path").distinct().count()
-    made_out = listing.current_versions(made, with_listings=True, split_repeats=True).collect()
+    odd.repartition(6).write.parquet(f"{tmp_dir}/many-files")
+    for df in (made, odd, spark.read.parquet(f"{tmp_dir}/many-files")):
+        best, listed = {}, {}
+        for r in df.collect():
+            version = (r.modified, r.length, bytes(r.content))
+            best[r.path] = max(best.get(r.path, version), version)
+            listed[r.path] = listed.get(r.path, 0) + 1
+        out = listing.current_versions(df, with_listings=True).collect()
+        assert len(out) == len(best)
+        assert {r.path: ((r.modified, r.length, bytes(r.content)), r.listings) for r in out} == {p: (v, listed[p]) for p, v in best.items()}
+    made_out = listing.current_versions(made, with_listings=True).collect()
     by_path = {r.path: (r.length, bytes(r.content), r.listings) for r in made_out}
     assert by_path["/m/a/inbox/1"] == (4, b"abcd", 2)
     assert by_path["/m/a/inbox/2"] == (2, b"ac", 3)

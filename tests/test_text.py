@@ -106,3 +106,19 @@ def test_approx_top_terms_within_bounds(spark, sf001):
     n = sum(totals.values())
     for r in small:
         assert totals[r.term] - n / 201 * 8 <= r.occurrences <= totals[r.term]
+
+
+def test_message_keywords(spark, sf0001):
+    import math
+    from collections import Counter, defaultdict
+
+    docs = {r.path: Counter(r.tokens) for r in Q.remove_stop_words(spark, sf0001).collect()}
+    spread = Counter(t for c in docs.values() for t in c)
+    got = defaultdict(list)
+    for r in Q.message_keywords(spark, sf0001).orderBy("path", "rank").collect():
+        got[r.path].append((r.term, r.weight))
+    for path, counts in docs.items():
+        weights = {t: n * math.log((len(docs) + 1) / (spread[t] + 1)) for t, n in counts.items()}
+        best = sorted(weights.values(), reverse=True)[:5]
+        assert len(got[path]) == len(best)
+        assert all(abs(w - b) < 2e-6 and abs(w - weights[t]) < 2e-6 for (t, w), b in zip(got[path], best))

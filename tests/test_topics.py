@@ -16,7 +16,7 @@ def test_planted_topics_are_recovered(spark):
         for i in range(40)
     ]
     docs = spark.createDataFrame(rows, "path string, text string").coalesce(1)
-    model, vectors = training.fit_topic_model(docs, {"k": 2, "vocab_size": 8, "doc_concentration": None}, partitions=1)
+    model, vectors = training.fit_topic_model(docs, {"k": 2, "vocab_size": 8, "partitions": 1})
     words = training.topic_words(model, 4).collect()
     sets = {}
     for r in words:
