@@ -79,6 +79,13 @@ def probabilities(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return vectors @ weights[:-1] + weights[-1]
 
 
+def _graph_rows(vectors: np.ndarray, first: int, rows: int = 512, degree: int = 10) -> np.ndarray:
+    """The nearest others of some rows, one block of products at a time."""
+    scores = vectors[first : first + rows] @ vectors.T
+    scores[np.arange(len(scores)), first + np.arange(len(scores))] = -np.inf
+    return np.argpartition(-scores, degree, axis=1)[:, :degree]
+
+
 def fit_index(sample: np.ndarray, parts: int, k: int) -> tuple[np.ndarray, int]:
     """The router's weights and the number of partitions a query visits.
 
@@ -88,9 +95,7 @@ def fit_index(sample: np.ndarray, parts: int, k: int) -> tuple[np.ndarray, int]:
     asked, known = sample[::5], np.delete(sample, np.s_[::5], axis=0)
     if parts < 2 or len(known) <= 2 * k:
         return np.zeros((sample.shape[1] + 1, 1)), 1
-    scores = known @ known.T
-    np.fill_diagonal(scores, -np.inf)
-    near = np.argpartition(-scores, 10, axis=1)[:, :10]
+    near = np.vstack([_graph_rows(known, first) for first in range(0, len(known), 512)])
     weights = fit_router(known, balanced_partitions(near, known, parts), parts)
     place = probabilities(known, weights).argmax(axis=1)
     best = np.argpartition(-(asked @ known.T), k, axis=1)[:, :k]
