@@ -11,8 +11,10 @@ after the full sets have been compared.
 Texts with equal sets are one class from the start.  In every band bucket,
 members are first compared with the member that shares most buckets, so a
 large group of copies costs one comparison each.  Only members that are still
-in different components are then compared with one another, after a one-bit
-version of the sketch has ruled out the dissimilar ones.
+in different components are then compared with one another, after two tests have
+ruled out the dissimilar ones.  One compares a one-bit version of the sketch.
+The other is exact: each set also marks its shingles in a small bitmap, and
+every mark that the other bitmap lacks is a shingle that the other set lacks.
 """
 
 from __future__ import annotations
@@ -33,6 +35,11 @@ from mailspark.sources import fs
 BANDS, BAND_BINS = 48, 6
 # Of the 288 one-bit bins, 29 differ on average at similarity 0.8; 60 are six standard deviations off.
 MAX_DIFFERENT_BITS = 60
+# Bits of the map in which a set marks its shingles; sets far larger than it fill it, and then it rules nothing out.
+MARKS = 512
+
+_BITS = tuple(f"bits{i}" for i in range(5))
+_MARKS = tuple(f"marks{i}" for i in range(MARKS // 64))
 
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -53,16 +60,24 @@ def similarity_sketch(items: np.ndarray, bins: int = BANDS * BAND_BINS) -> np.nd
     return best
 
 
+def shingle_marks(items: np.ndarray) -> np.ndarray:
+    """The bitmap of a set of 64-bit hashes, as longs."""
+    marks = np.zeros(MARKS, dtype=np.uint8)
+    marks[(items % np.uint64(MARKS)).astype(np.int64)] = 1
+    return np.packbits(marks).view(np.int64)
+
+
 def _sketch_rows(length: int):
-    """Batches of texts to their set's size, key, band hashes and one-bit sketch."""
+    """Batches of texts to their set's size, key, band hashes, one-bit sketch and bitmap."""
     factors = weights(BAND_BINS)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in slices(batch):
-                sizes, keys, bands, bits = [], [], [], []
+                sizes, keys, bands, bits, marks = [], [], [], [], []
                 for s in shingle_sets(data, offsets, length):
                     sizes.append(len(s))
+                    marks.append(shingle_marks(s))
                     keys.append((mix(s).sum(dtype=np.uint64), mix(s ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)))
                     if not len(s):
                         bands.append(np.empty(0, dtype=np.int64))
@@ -73,19 +88,19 @@ def _sketch_rows(length: int):
                     packed = np.packbits((bins >> np.uint64(20) & np.uint64(1)).astype(np.uint8))
                     bits.append(np.pad(packed, (0, 40 - len(packed))).view(np.int64))
                 keys = np.array(keys, dtype=np.uint64).view(np.int64)
-                bits = np.array(bits)
+                maps = np.hstack((np.array(bits), np.array(marks)))
                 ends = np.concatenate(([0], np.cumsum([len(b) for b in bands]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(sizes, pa.int64()), *map(pa.array, keys.T), pa.ListArray.from_arrays(ends, np.concatenate(bands)), *map(pa.array, bits.T)],
-                    names=["doc_id", "n", "key1", "key2", "bands", *(f"bits{i}" for i in range(5))],
+                    [part["doc_id"], pa.array(sizes, pa.int64()), *map(pa.array, keys.T), pa.ListArray.from_arrays(ends, np.concatenate(bands)), *map(pa.array, maps.T)],
+                    names=["doc_id", "n", "key1", "key2", "bands", *_BITS, *_MARKS],
                 )
 
     return rows
 
 
 def sketches(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, n, key1, key2, bands, bits0 … bits4`` for each text, read once."""
-    schema = "doc_id long, n long, key1 long, key2 long, bands array<long>, " + ", ".join(f"bits{i} long" for i in range(5))
+    """``doc_id, n, key1, key2, bands``, the one-bit sketch and the bitmap of each text, read once."""
+    schema = "doc_id long, n long, key1 long, key2 long, bands array<long>, " + ", ".join(f"{c} long" for c in (*_BITS, *_MARKS))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sketch_rows(length), schema)
 
 
@@ -100,8 +115,16 @@ def _sets(docs: DataFrame, length: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "id long, items array<long>")
 
 
-def _different_bits() -> Column:
-    return reduce(Column.__add__, (F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(5)))
+def _may_link(percent: int) -> Column:
+    """Whether rows ``a`` and ``b`` can be similar enough, by their sketches and bitmaps."""
+    different = reduce(Column.__add__, (F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in _BITS))
+
+    def at_most_shared(one: str, other: str) -> Column:
+        lacking = (F.bit_count(F.col(f"{one}.{c}").bitwiseAND(F.bitwise_not(F.col(f"{other}.{c}")))) for c in _MARKS)
+        return F.col(f"{one}.n") - reduce(Column.__add__, lacking)
+
+    shared = F.least(at_most_shared("a", "b"), at_most_shared("b", "a"))
+    return (different <= MAX_DIFFERENT_BITS) & ((100 + percent) * shared >= percent * (F.col("a.n") + F.col("b.n")))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -127,8 +150,8 @@ def similar_pairs(reps: DataFrame, docs: DataFrame, length: int, percent: int) -
     members = fs.written(spread.join(shared, "band"), "band-members")
     weight = members.groupBy("id").agg(F.sum("n").alias("w"))
     centre = members.join(weight, "id").groupBy("band").agg(F.max_by("id", F.struct("w", -F.col("id"))).alias("c"))
-    bits = fs.written(reps.join(weight, reps["doc_id"] == weight["id"]).select("id", *(f"bits{i}" for i in range(5))), "member-bits")
-    near = _different_bits() <= MAX_DIFFERENT_BITS
+    bits = fs.written(reps.join(weight, reps["doc_id"] == weight["id"]).select("id", "n", *_BITS, *_MARKS), "member-bits")
+    near = _may_link(percent)
 
     def plausible(pairs: DataFrame) -> DataFrame:
         a, b = bits.alias("a"), bits.alias("b")

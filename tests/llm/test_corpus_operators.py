@@ -60,19 +60,38 @@ def test_fuse_filter_knows_its_keys():
     assert exact_duplicates.may_contain(keys + np.uint64(1), *built).mean() < 0.01
 
 
-def test_near_duplicates(docs, rows):
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, length=4).collect()}
+def _components(rows: dict[int, str]) -> dict[int, tuple[int, int]]:
+    """Set size and smallest linked id of every text, by comparing all with all."""
     sets = {}
     for i, t in rows.items():
         w = WORD.findall(t.lower())
         sets[i] = {tuple(w[j : j + 4]) for j in range(max(1, len(w) - 3))} if w else set()
-    parent = {i: i for i in rows}
-    for _ in rows:
-        for i in rows:
-            for j in rows:
-                if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
-                    parent[i] = min(parent[i], parent[j])
-    assert got == {i: (len(sets[i]), parent[i]) for i in rows}
+    links = [(i, j) for i in rows for j in rows if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    parent, before = {i: i for i in rows}, None
+    while parent != before:
+        before = dict(parent)
+        for i, j in links:
+            parent[i] = min(parent[i], parent[j])
+    return {i: (len(sets[i]), parent[i]) for i in rows}
+
+
+def test_near_duplicates(docs, rows):
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, length=4).collect()}
+    assert got == _components(rows)
+
+
+def test_near_duplicates_in_a_loose_group(spark):
+    """Made-up copies of one text with 0 to 9 words changed: some are linked, many nearly."""
+    base, rng, texts = _sentence(5, 150).split(), np.random.default_rng(6), {}
+    for i in range(80):
+        words = list(base)
+        for at in rng.choice(len(words), i % 10, replace=False):
+            words[at] = f"changed{i}"
+        texts[i] = " ".join(words)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(table, length=4).collect()}
+    assert got == _components(texts)
+    assert 1 < len({c for _, c in got.values()}) < 80
 
 
 def test_sketch_fills_every_bin_and_estimates_similarity():
