@@ -36,7 +36,7 @@ BANDS, BAND_BINS = 48, 6
 # Of the 288 one-bit bins, 29 differ on average at similarity 0.8; 60 are six standard deviations off.
 MAX_DIFFERENT_BITS = 60
 # Bits of the map in which a set marks its shingles; sets far larger than it fill it, and then it rules nothing out.
-MARKS = 512
+MARKS = 1024
 
 _BITS = tuple(f"bits{i}" for i in range(5))
 _MARKS = tuple(f"marks{i}" for i in range(MARKS // 64))
