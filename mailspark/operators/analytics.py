@@ -268,3 +268,23 @@ def validate_mail_files(listing: DataFrame, root: str | None = None) -> DataFram
         "parse_ok",
         F.when(F.col("parse_ok"), missing).otherwise(F.array().cast("array<string>")).alias("missing_headers"),
     )
+
+
+def activity_sessions(dated: DataFrame, gap_hours: float = 24) -> DataFrame:
+    """``sender, session_start, session_end, messages``: bursts of mail parted by more than ``gap_hours``.
+
+    Copies of a message count once, at their earliest sending time.  Messages
+    in one time slot as long as the gap always belong together, so slots are
+    summed up first and only their bounds are put in order: a sender has no
+    more rows there than slots, however much they send.
+    """
+    gap = int(gap_hours * 3_600_000_000)
+    rows = dated.select(message_identity().alias("msg"), F.unix_micros("sent_at").alias("at"), "path", sender().alias("sender"))
+    rows = rows.where("sender is not null and at is not null").groupBy("msg").agg(F.min(F.struct("at", "path", "sender")).alias("m")).select("m.*")
+    slots = rows.groupBy("sender", F.floor(F.col("at") / gap).alias("slot")).agg(F.min("at").alias("lo"), F.max("at").alias("hi"), F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("sender").orderBy("slot")
+    opens = F.coalesce(F.col("lo") - F.lag("hi").over(order) > gap, F.lit(True))
+    numbered = slots.withColumn("opens", opens.cast("long")).withColumn("session", F.sum("opens").over(order))
+    return numbered.groupBy("sender", "session").agg(
+        F.timestamp_micros(F.min("lo")).alias("session_start"), F.timestamp_micros(F.max("hi")).alias("session_end"), F.sum("n").alias("messages")
+    ).drop("session")

@@ -1,6 +1,6 @@
-"""Connected components of an undirected graph.
+"""Connected components and importance in graphs of correspondence.
 
-Every round rewires the edges twice.  The first step points all larger
+For components, every round rewires the edges twice.  The first step points all larger
 neighbours of a node at the smallest node in its neighbourhood; the second
 does the same for the smaller neighbours.  Both keep the components as they
 are and turn each into a star around its smallest node.  A chain of length L
@@ -64,3 +64,32 @@ def component_sizes(components: DataFrame) -> DataFrame:
     """Add ``size``: nodes per component, counted map-side before joining back."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return components.join(sizes, "component").select("node", "component", "size")
+
+
+def importance(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``address, importance``: the share of attention each address gets, 1 in total.
+
+    ``links`` has ``sender, recipient, messages``.  Each address passes
+    ``damping`` of its importance on to its recipients by number of messages;
+    the rest, and all that addresses without sent mail hold, is spread evenly.
+    Such even spreading only scales the result, so it is left to the end.
+    Steps go on until five of them change no value by more than ``tolerance``
+    of itself, which leaves an error below that.
+    """
+    links = fs.written(links, "links")
+    sent = links.groupBy("sender").agg(F.sum("messages").alias("sent"))
+    shares = fs.written(links.join(sent, "sender").select("sender", "recipient", (damping * F.col("messages") / F.col("sent")).alias("share")), "shares")
+    ends = links.select(F.col("sender").alias("address")).unionByName(links.select(F.col("recipient").alias("address")))
+    base = fs.written(ends.distinct().withColumn("score", F.lit(1.0)), "scores")
+    scores, change = base, 1.0
+    while change > tolerance:
+        new = scores
+        for _ in range(5):
+            passed = shares.join(new, F.col("sender") == F.col("address")).select(F.col("recipient").alias("address"), (F.col("share") * F.col("score")).alias("score"))
+            new = base.unionByName(passed).groupBy("address").agg(F.sum("score").alias("score"))
+        new = fs.written(new, "scores")
+        old = scores.withColumnRenamed("score", "old")
+        change = new.join(old, "address").agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0] or 0.0
+        scores = new
+    total = scores.agg(F.sum("score")).first()[0]
+    return scores.select("address", (F.col("score") / F.lit(total).cast("double")).alias("importance"))

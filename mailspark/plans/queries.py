@@ -199,6 +199,17 @@ def address_components(spark: SparkSession, d: str) -> DataFrame:
     return comps.select(F.col("node").alias("address"), "component", "size")
 
 
+def correspondence_rank(spark: SparkSession, d: str) -> DataFrame:
+    """Who matters in the network of correspondence."""
+    return graph.importance(recipient_edges(spark, d))
+
+
+def sender_activity_sessions(spark: SparkSession, d: str, gap_hours: float = 24) -> DataFrame:
+    """Bursts of each sender's mail over the training and the discussion tree."""
+    trees = (tables.dated_emails(spark, d, name=n).select("path", "message_id", "from_addr", "sent_at") for n in ("mail_files", "discussion_files"))
+    return analytics.activity_sessions(next(trees).unionByName(next(trees)), gap_hours)
+
+
 def thread_reconstruction(spark: SparkSession, d: str) -> DataFrame:
     return threads.reply_links(tables.dated_emails(spark, d))
 

@@ -41,9 +41,9 @@ def documents(spark: SparkSession, data_dir: str, name: str = "mail_files") -> D
     return project_messages(emails(spark, data_dir, name))
 
 
-def dated_emails(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def dated_emails(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), name: str = "mail_files") -> DataFrame:
     """Parsed emails with ``sent_at`` and ``utc_offset_minutes`` from the Date header."""
-    e = parsed_emails(spark, data_dir, keep=keep)
+    e = parsed_emails(spark, data_dir, name, keep)
     return e.withColumn("_d", parse_mail_date(F.col("date"))).select(
         "*", F.col("_d.sent_at").alias("sent_at"), F.col("_d.utc_offset_minutes").alias("utc_offset_minutes")
     ).drop("_d")

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 import duckdb
 from pyspark.sql import functions as F
 
-from mailspark.operators import graph
+from mailspark.operators import analytics, graph
 from mailspark.plans import queries as Q
 from tests import brute
 
@@ -207,3 +207,32 @@ def test_reply_links_against_sorted_threads(spark, odd_dir):
     # A small number of partitions still splits threads across partitions.
     again = threads.reply_links(Q.tables.dated_emails(spark, odd_dir), partitions=3)
     assert {(r.path, r.parent_path) for r in again.collect()} == {(p, r.parent_path) for p, r in got.items()}
+
+
+def test_importance_solves_its_equation(spark, odd_dir):
+    edges = [tuple(r) for r in Q.recipient_edges(spark, odd_dir).collect()]
+    got = {r.address: r.importance for r in Q.correspondence_rank(spark, odd_dir).collect()}
+    sent, n = Counter(), len({a for s, r, _ in edges for a in (s, r)})
+    for s, _, m in edges:
+        sent[s] += m
+    want = {a: 1 / n for s, r, _ in edges for a in (s, r)}
+    for _ in range(200):
+        idle = sum(v for a, v in want.items() if a not in sent)
+        new = dict.fromkeys(want, (0.15 + 0.85 * idle) / n)
+        for s, r, m in edges:
+            new[r] += 0.85 * want[s] * m / sent[s]
+        want = new
+    assert got.keys() == want.keys()
+    assert all(abs(got[a] - want[a]) <= 1e-3 * want[a] for a in want)
+
+
+def test_activity_sessions(spark):
+    """Made-up mail: gaps of exactly and just over a day, copies, equal times and rows to leave out."""
+    start = datetime(2001, 3, 1, 5, tzinfo=timezone.utc)
+    day = timedelta(days=1)
+    sent = [("A@x.example ", start), ("a@x.example", start + day), ("a@x.example", start + 2 * day + timedelta(seconds=1)), ("b@x.example", start), ("b@x.example", start), (None, start), ("a@x.example", None)]
+    rows = [(f"p{i}", f"m{i}", s, t) for i, (s, t) in enumerate(sent)] + [("copy", "m0", "a@x.example", start)]
+    table = spark.createDataFrame(rows, "path string, message_id string, from_addr string, sent_at timestamp")
+    out = analytics.activity_sessions(table).select("sender", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "messages")
+    at = int(start.timestamp())
+    assert sorted(map(tuple, out.collect())) == [("a@x.example", at, at + 86400, 2), ("a@x.example", at + 172801, at + 172801, 1), ("b@x.example", at, at, 2)]
