@@ -86,8 +86,12 @@ def _assign(centres: np.ndarray):
     return run
 
 
-def _visits(centres: np.ndarray, radius: np.ndarray, weight: np.ndarray, k: int):
-    """Emit ``key, u, cell`` for every cell a query must search."""
+def _visits(centres: np.ndarray, radius: np.ndarray, weight: np.ndarray, k: int, size: np.ndarray | None = None, probes: int | None = None):
+    """Emit ``key, u, cell`` for every cell a query must search.
+
+    With ``probes`` these are its nearest cells, and more only until they hold
+    ``k`` members.
+    """
     occupied = np.isfinite(radius)
 
     def run(batches):
@@ -103,7 +107,13 @@ def _visits(centres: np.ndarray, radius: np.ndarray, weight: np.ndarray, k: int)
                 lower = np.where(reached[:, -1], ranked[np.arange(len(part)), at], -np.inf)
                 gap = np.maximum(0.0, np.arccos(sims) - np.where(occupied, radius + _PAD, 0.0))
                 bound = np.where(occupied, np.cos(gap), -np.inf)
-                qi, ci = np.nonzero(bound >= (lower - _SLACK)[:, None])
+                visited = bound >= (lower - _SLACK)[:, None]
+                if probes:
+                    members = size[order]
+                    near = (np.cumsum(members > 0, axis=1) <= probes) | (np.cumsum(members, axis=1) - members < k)
+                    visited = np.zeros_like(near)
+                    np.put_along_axis(visited, order, near & (members > 0), axis=1)
+                qi, ci = np.nonzero(visited)
                 yield pd.DataFrame({"key": part["key"].values[qi], "u": part["u"].values[qi], "cell": ci.astype(np.int32)})
 
     return run
@@ -146,13 +156,16 @@ def nearest_by_cosine(
     vector: str = "mixture",
     max_cells: int = MAX_CELLS,
     seed: int = 17,
+    probes: int | None = None,
 ) -> DataFrame:
     """``key, rank, similar_key, similarity``: each query's ``k`` most similar corpus rows.
 
     ``queries`` and ``corpus`` both carry a string ``key`` and an array of
     non-negative doubles ``vector`` of one length.  Ranks run from 0; ties go
     to the smaller corpus key.  A query with fewer than ``k`` corpus rows gets
-    them all; zero vectors on either side take no part.
+    them all; zero vectors on either side take no part.  With ``probes`` only
+    that many nearest cells are searched for each query: the similarities stay
+    exact, but a few of the most similar rows may be missed.
     """
     spark = corpus.sparkSession
     fs.ensure_checkpoint_dir(spark)
@@ -179,7 +192,7 @@ def nearest_by_cosine(
         size[r["cell"]] = r["n"]
 
     q = unit_vectors(queries, key, vector).checkpoint(eager=True)
-    visits = q.mapInPandas(_visits(centres, radius, weight, k), "key string, u array<double>, cell int")
+    visits = q.mapInPandas(_visits(centres, radius, weight, k, size, probes), "key string, u array<double>, cell int")
     visitors = {r["cell"]: r["n"] for r in visits.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
     # Blocks of at most about _MEMBERS members and _QUERIES queries per cell.
     layout = spark.createDataFrame(

@@ -1,95 +1,134 @@
-"""Reply chains: which message answers which.
-
-Messages are grouped into threads by normalized subject (``thread_key``).
-Copies of one message (same Message-ID, or same path when it has none) count
-once, at their earliest sending time.  Within a thread, messages are ordered
-by sending time; a message whose subject carries a reply or forward prefix
-answers the message just before it in that order.
-
-A thread can be very large (a mailing list, a recurring report), so the
-ordering is a global range-partitioned sort rather than a window per thread:
-a hot thread spans several partitions instead of landing in one task.  Each
-partition finds predecessors inside itself; the first row of a partition
-takes the last row of the previous non-empty partition, one row per
-partition collected on the driver.
+"""Reply chains: which message answers which, and how quickly people answer.
+
+No header names the message that a reply answers, so it is found by what both
+have in common: the subject and the people.  A reply answers the latest
+earlier message under the same subject that one of the reply's recipients
+sent to the person replying.  Strangers who use one subject are not linked.
+
+Each message is an offer to each of its recipients, and each reply a request
+to each of its recipients; both are one row a person.  In the order of
+subject, people and time, a request takes the last offer before it.  One
+subject between two people can hold much of an archive, so the order is a
+global range-partitioned sort rather than a window per group.  The first rows
+of a partition may need the last offer of an earlier one; that is one row per
+partition, collected on the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailspark.operators.analytics import message_identity, thread_key
+from mailspark.functions.addresses import recipients
+from mailspark.operators.analytics import message_identity, sender, thread_key
 from mailspark.sources import fs
 
-REPLY_PREFIX = r"(?i)^\s*(?:re|fw|fwd)\s*:"
+REPLY_PREFIX = r"(?i)^\s*re\s*:"
 
-_ORDER = ["thread", "sent_at", "msg"]
+_PEOPLE = ["thread", "asker", "answerer"]
+# At one instant requests come first, so an answer is always later than its question.
+_ORDER = [*_PEOPLE, "at", "is_offer", "msg"]
+_FOUND = "msg string, asker string, parent_at long, parent_path string, parent_message_id string"
 
-OUTPUT_SCHEMA = (
-    "path string, message_id string, thread string, sent_at timestamp, is_reply boolean, "
-    "parent_path string, parent_message_id string"
-)
 
+def _take_last_offer(carried: dict[int, dict]):
+    people = list(_PEOPLE)
 
-def _link(previous: dict[int, tuple | None]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev = previous.get(TaskContext.get().partitionId())
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            before_thread = pdf["thread"].shift(1)
-            before_path = pdf["path"].shift(1)
-            before_id = pdf["message_id"].shift(1)
-            if prev is not None:
-                before_thread.iloc[0], before_path.iloc[0], before_id.iloc[0] = prev
-            same = (before_thread == pdf["thread"]) & pdf["is_reply"]
-            out = pdf[["path", "message_id", "thread", "sent_at", "is_reply"]].copy()
-            out["parent_path"] = before_path.where(same, None)
-            out["parent_message_id"] = before_id.where(same, None)
-            last = pdf.iloc[-1]
-            prev = (last["thread"], last["path"], last["message_id"])
-            yield out
+        last = carried.get(TaskContext.get().partitionId())
+        before = pd.DataFrame([last] if last else [])
+        for batch in batches:
+            rows = pd.concat([before, batch], ignore_index=True) if len(before) else batch.reset_index(drop=True)
+            offer = np.maximum.accumulate(np.where(rows["is_offer"].astype(bool), np.arange(len(rows)), -1))
+            asked = np.flatnonzero(~rows["is_offer"].astype(bool) & (offer >= 0))
+            request, answered = rows.iloc[asked], rows.iloc[offer[asked]]
+            same = (request[people].to_numpy() == answered[people].to_numpy()).all(axis=1)
+            request, answered = request[same], answered[same]
+            yield pd.DataFrame(
+                {
+                    "msg": request["msg"].to_numpy(),
+                    "asker": request["asker"].to_numpy(),
+                    "parent_at": answered["at"].to_numpy(),
+                    "parent_path": answered["path"].to_numpy(),
+                    "parent_message_id": answered["message_id"].to_numpy(),
+                }
+            )
+            if len(rows) and offer[-1] >= 0:
+                before = rows.iloc[[offer[-1]]]
 
     return run
 
 
 def reply_links(dated: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``path, message_id, thread, sent_at, is_reply, parent_path, parent_message_id``.
+    """One row per message with the message it answers, if any.
 
-    ``dated`` holds parsed emails with ``sent_at``.  Messages without a
-    subject key or a sending time cannot be placed and are left out.
+    Columns ``path, message_id, thread, sender, sent_at, is_reply, parent_path,
+    parent_message_id, parent_sender, parent_sent_at``.  ``dated`` holds parsed
+    emails with ``sent_at``.  Copies of one message (same Message-ID, or same
+    path when it has none) count once, at their earliest sending time.
+    Messages without a subject or a sending time cannot be placed and are left
+    out; a forwarded message answers nothing.
     """
     spark = dated.sparkSession
     msgs = (
         dated.select(
             message_identity().alias("msg"),
-            "message_id",
-            "path",
             "sent_at",
+            "path",
+            "message_id",
             thread_key(F.col("subject")).alias("thread"),
             F.coalesce(F.col("subject").rlike(REPLY_PREFIX), F.lit(False)).alias("is_reply"),
+            sender().alias("sender"),
+            recipients(F.col("to_addr"), F.col("cc"), F.col("bcc")).alias("recipients"),
         )
         .where(F.col("thread").isNotNull() & F.col("sent_at").isNotNull())
         .groupBy("msg")
-        .agg(F.min(F.struct("sent_at", "path", "message_id", "thread", "is_reply")).alias("m"))
+        .agg(F.min(F.struct("sent_at", "path", "message_id", "thread", "is_reply", "sender", "recipients")).alias("m"))
         .select("msg", "m.*")
     )
+    msgs = fs.written(msgs, "messages")
+    person = msgs.where("sender is not null").withColumn("person", F.explode("recipients"))
+    same = ["thread", F.unix_micros("sent_at").alias("at"), "msg", "path", "message_id"]
+    offers = person.select(F.col("sender").alias("asker"), F.col("person").alias("answerer"), F.lit(True).alias("is_offer"), *same)
+    requests = person.where("is_reply").select(F.col("person").alias("asker"), F.col("sender").alias("answerer"), F.lit(False).alias("is_offer"), *same)
+
     n = partitions or spark.sparkContext.defaultParallelism
     fs.ensure_checkpoint_dir(spark)
-    ordered = msgs.repartitionByRange(n, *_ORDER).sortWithinPartitions(*_ORDER).checkpoint(eager=True)
+    ordered = offers.unionByName(requests).repartitionByRange(n, *_ORDER).sortWithinPartitions(*_ORDER).checkpoint(eager=True)
     lasts = (
-        ordered.groupBy(F.spark_partition_id().alias("pid"))
+        ordered.where("is_offer")
+        .groupBy(F.spark_partition_id().alias("pid"))
         .agg(F.max(F.struct(*_ORDER, "path", "message_id")).alias("last"))
         .collect()
     )
-    last_by_pid = {r.pid: (r.last.thread, r.last.path, r.last.message_id) for r in lasts}
-    previous, carried = {}, None
+    last_by_pid = {r["pid"]: r["last"].asDict() for r in lasts}
+    carried, last = {}, None
     for pid in range(ordered.rdd.getNumPartitions()):
-        previous[pid] = carried
-        carried = last_by_pid.get(pid, carried)
-    return ordered.mapInPandas(_link(previous), OUTPUT_SCHEMA)
+        carried[pid] = last
+        last = last_by_pid.get(pid, last)
+    found = ordered.mapInPandas(_take_last_offer(carried), _FOUND)
+    latest = found.groupBy("msg").agg(F.max(F.struct("parent_at", "parent_path", "parent_message_id", "asker")).alias("p"))
+    return msgs.join(latest, "msg", "left").select(
+        "path",
+        "message_id",
+        "thread",
+        "sender",
+        "sent_at",
+        "is_reply",
+        "p.parent_path",
+        "p.parent_message_id",
+        F.col("p.asker").alias("parent_sender"),
+        F.timestamp_micros("p.parent_at").alias("parent_sent_at"),
+    )
+
+
+def reply_times(links: DataFrame) -> DataFrame:
+    """``sender, answers, median_hours``: how quickly each person answers others' mail."""
+    answers = links.where("parent_path is not null and sender <> parent_sender")
+    hours = (F.unix_micros("sent_at") - F.unix_micros("parent_sent_at")) / 3_600_000_000
+    return answers.groupBy("sender").agg(F.count(F.lit(1)).alias("answers"), F.percentile(hours, F.lit(0.5)).alias("median_hours"))

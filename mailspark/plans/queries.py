@@ -204,14 +204,24 @@ def correspondence_rank(spark: SparkSession, d: str) -> DataFrame:
     return graph.importance(recipient_edges(spark, d))
 
 
+def _correspondence(spark: SparkSession, d: str) -> DataFrame:
+    """Dated mail of the training and the discussion tree."""
+    return tables.dated_emails(spark, d).unionByName(tables.dated_emails(spark, d, name="discussion_files"))
+
+
 def sender_activity_sessions(spark: SparkSession, d: str, gap_hours: float = 24) -> DataFrame:
     """Bursts of each sender's mail over the training and the discussion tree."""
-    trees = (tables.dated_emails(spark, d, name=n).select("path", "message_id", "from_addr", "sent_at") for n in ("mail_files", "discussion_files"))
-    return analytics.activity_sessions(next(trees).unionByName(next(trees)), gap_hours)
+    return analytics.activity_sessions(_correspondence(spark, d), gap_hours)
 
 
 def thread_reconstruction(spark: SparkSession, d: str) -> DataFrame:
-    return threads.reply_links(tables.dated_emails(spark, d))
+    """Which message answers which, over the training and the discussion tree."""
+    return threads.reply_links(_correspondence(spark, d))
+
+
+def reply_times(spark: SparkSession, d: str) -> DataFrame:
+    """How many messages each person answered, and their median time to answer."""
+    return threads.reply_times(thread_reconstruction(spark, d))
 
 
 def approx_distinct_senders(spark: SparkSession, d: str) -> DataFrame:
@@ -438,22 +448,28 @@ def topic_share_by_folder(spark: SparkSession, d: str) -> DataFrame:
     return per.select("folder", "topic", "documents", (F.col("documents") / total).alias("share"))
 
 
-def similar_messages(spark: SparkSession, d: str) -> DataFrame:
+def similar_messages(spark: SparkSession, d: str, probes: int | None = None) -> DataFrame:
     """For each held-out message, the five training messages with the closest topic mixture.
 
     Both sides are scored by the one trained model; messages without any
     vocabulary term take no part.  Similarity is the cosine of the mixtures,
-    ties go to the smaller training path.
+    ties go to the smaller training path.  With ``probes`` only so many cells
+    of training messages are searched for each.
     """
     model = trained_model(spark, d)
     held = training.score_documents(model, _holdout_docs(spark, d))
     train = _training_mixtures(spark, d).select("path", "mixture")
-    found = neighbors.nearest_by_cosine(held, train, k=5)
+    found = neighbors.nearest_by_cosine(held, train, k=5, probes=probes)
     return found.select(
         F.col("key").alias("path"), "rank", F.col("similar_key").alias("similar_path"), "similarity"
     )
 
 
+def similar_messages_approx(spark: SparkSession, d: str, probes: int = 16) -> DataFrame:
+    """As ``similar_messages``, but at least nine in ten rows are as similar as the exact ones."""
+    return similar_messages(spark, d, probes)
+
+
 # ---------------------------------------------------------------- stored models
 
 

@@ -1,10 +1,11 @@
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
 import duckdb
 from pyspark.sql import functions as F
 
-from mailspark.operators import analytics, graph
+from mailspark.operators import analytics, graph, threads
 from mailspark.plans import queries as Q
 from tests import brute
 
@@ -176,39 +177,47 @@ def test_dates_days_and_lateness(spark, sf001):
             assert p not in late
 
 
-def test_reply_links_against_sorted_threads(spark, odd_dir):
-    import re
-
-    from mailspark.operators import threads
-
+def test_reply_links_against_plain_search(spark, odd_dir):
+    """Every reply takes the latest earlier message that a recipient of it sent to its sender."""
+    mail = Q._correspondence(spark, odd_dir).select("path", "message_id", "subject", "from_addr", "to_addr", "cc", "bcc", "sent_at").collect()
     got = {r.path: r for r in Q.thread_reconstruction(spark, odd_dir).collect()}
-    dated = [r.asDict() for r in Q.parse_message_dates(spark, odd_dir).collect()]
-    sent = {r["path"]: r["sent_at"] for r in dated}
     first = {}
-    for e in _ingested(odd_dir):
-        if not e["parse_ok"] or sent.get(e["path"]) is None or e["subject"] is None:
-            continue
-        key = re.sub(r"^(?:(?:re|fw|fwd):\s*)+", "", e["subject"].lower())
-        key = re.sub(r"\s+", " ", key).strip(" ")
-        if not key:
-            continue
-        msg = e["message_id"] if e["message_id"] is not None else e["path"]
-        cand = (sent[e["path"]], e["path"], e["message_id"], key, bool(re.match(r"(?i)^\s*(?:re|fw|fwd)\s*:", e["subject"])))
-        if msg not in first or cand < first[msg][0]:
-            first[msg] = (cand, msg)
-    rows = sorted(((c[3], c[0], m.encode(), c) for c, m in first.values()))
-    assert set(got) == {r[3][1] for r in rows}
-    for i, (thread, _, _, c) in enumerate(rows):
-        g = got[c[1]]
-        if c[4] and i > 0 and rows[i - 1][0] == thread:
-            assert g.parent_path == rows[i - 1][3][1]
-        else:
-            assert g.parent_path is None
-    # A small number of partitions still splits threads across partitions.
-    again = threads.reply_links(Q.tables.dated_emails(spark, odd_dir), partitions=3)
+    for e in mail:
+        key = re.sub(r"\s+", " ", re.sub(r"^(?:(?:re|fw|fwd):\s*)+", "", (e.subject or "").lower())).strip(" ")
+        if key and e.sent_at:
+            msg = e.path if e.message_id is None else e.message_id
+            first[msg] = min(first.get(msg, (e.sent_at, e.path, key, e)), (e.sent_at, e.path, key, e), key=lambda m: m[:2])
+    people = {}
+    for at, path, key, e in first.values():
+        to = {a.strip().lower() for part in (e.to_addr, e.cc, e.bcc) for a in (part or "").split(",")} - {""}
+        people[path] = (key, at, (e.from_addr or "").strip().lower(), to, bool(re.match(r"(?i)\s*re\s*:", e.subject)))
+    assert set(got) == set(people)
+    by_thread = {}
+    for path, (key, *_) in people.items():
+        by_thread.setdefault(key, []).append(path)
+    linked = 0
+    for path, (key, at, who, to, is_reply) in people.items():
+        before = [(people[p][1], p) for p in by_thread[key] if who and people[p][1] < at and people[p][2] in to and who in people[p][3]]
+        want = max(before)[1] if before and is_reply else None
+        assert got[path].parent_path == want
+        linked += want is not None
+    assert linked > 20
+    # More and fewer partitions cut the order elsewhere.
+    again = threads.reply_links(Q._correspondence(spark, odd_dir), partitions=3)
     assert {(r.path, r.parent_path) for r in again.collect()} == {(p, r.parent_path) for p, r in got.items()}
 
 
+def test_strangers_with_one_subject_and_reply_times(spark):
+    """Made-up mail: two pairs of people say hello; one answers twice, one forwards."""
+    start = datetime(2001, 3, 1, tzinfo=timezone.utc)
+    sent = [("a", "b", "Hello", 0), ("c", "d", "hello", 1), ("B", "a", "Re: Hello", 2), ("d", "c", "RE: hello", 5), ("b", "a", "Re: Re: Hello", 6), ("b", "e", "FW: Hello", 7), ("e", "a", "Re: Hello", 8)]
+    rows = [(str(i), None, s, f, t, None, None, start + timedelta(hours=h)) for i, (f, t, s, h) in enumerate(sent)]
+    schema = "path string, message_id string, subject string, from_addr string, to_addr string, cc string, bcc string, sent_at timestamp"
+    links = threads.reply_links(spark.createDataFrame(rows, schema))
+    assert {r.path: r.parent_path for r in links.collect()} == {"0": None, "1": None, "2": "0", "3": "1", "4": "0", "5": None, "6": None}
+    assert sorted(map(tuple, threads.reply_times(links).collect())) == [("b", 2, 4.0), ("d", 1, 4.0)]
+
+
 def test_importance_solves_its_equation(spark, odd_dir):
     edges = [tuple(r) for r in Q.recipient_edges(spark, odd_dir).collect()]
     got = {r.address: r.importance for r in Q.correspondence_rank(spark, odd_dir).collect()}

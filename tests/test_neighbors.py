@@ -140,7 +140,7 @@ def test_task_functions_need_only_numpy_and_pandas(tmp_dir):
 
     from pyspark import cloudpickle
 
-    from mailspark.operators import neighbors
+    from mailspark.operators import neighbors, threads
     from mailspark.streaming import mail_stream
 
     centres = np.eye(3)
@@ -149,6 +149,7 @@ def test_task_functions_need_only_numpy_and_pandas(tmp_dir):
         "visits": neighbors._visits(centres, np.array([0.1, 0.1, np.inf]), np.array([1, 2, 1]), 2),
         "block": neighbors._block_best(2),
         "first": mail_stream._first_arrival(),
+        "replies": threads._take_last_offer({}),
     }
     blob = os.path.join(tmp_dir, "shipped.pkl")
     with open(blob, "wb") as f:
@@ -170,3 +171,19 @@ def test_task_functions_need_only_numpy_and_pandas(tmp_dir):
     assigned, visits, best = out.stdout.split()
     # Two points assigned, each query visits at least one cell, two neighbours kept.
     assert assigned == "2" and int(visits) >= 2 and best == "2"
+
+
+def test_few_cells_find_nearly_all(spark):
+    """Clustered made-up mixtures: five rows each, never better than the exact ones, nine in ten as good."""
+    rng = np.random.default_rng(5)
+    peaks = rng.dirichlet([0.3] * 20, 40)
+    rows = [(f"c{i}", [float(x) for x in rng.dirichlet(peaks[i % 40] * 60 + 0.1)]) for i in range(2000)]
+    schema = "path string, mixture array<double>"
+    corpus, queries = spark.createDataFrame(rows[200:], schema), spark.createDataFrame(rows[:200], schema)
+    exact = {(r.key, r.rank): r.similarity for r in nearest_by_cosine(queries, corpus).collect()}
+    found = nearest_by_cosine(queries, corpus, probes=8).collect()
+    assert {(r.key, r.rank) for r in found} == set(exact)
+    assert all(r.similarity <= exact[r.key, r.rank] + 1e-9 for r in found)
+    assert sum(r.similarity >= exact[r.key, 4] - 1e-9 for r in found) >= 0.9 * len(found)
+    # One cell may hold fewer than five members; then more are searched.
+    assert len(nearest_by_cosine(queries, corpus.limit(40), probes=1).collect()) == 1000
