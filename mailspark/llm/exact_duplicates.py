@@ -50,10 +50,13 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     )
 
 
-def groups(rows: DataFrame) -> DataFrame:
-    """One row per distinct text: its size, and the row to keep (longest original, then smallest id)."""
+def groups(rows: DataFrame, *apart: str) -> DataFrame:
+    """One row per distinct text: its size, and the row to keep (longest original, then smallest id).
+
+    Rows that differ in the columns ``apart`` are grouped apart.
+    """
     best = F.min(F.struct((-F.col("chars")).alias("less"), "doc_id"))
-    return rows.groupBy("sha", "bytes").agg(best.alias("best"), F.count(F.lit(1)).alias("n"))
+    return rows.groupBy("sha", "bytes", *apart).agg(best.alias("best"), F.count(F.lit(1)).alias("n"))
 
 
 def _slots(keys: np.ndarray, seed: int, segment: int, segments: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,9 +170,8 @@ def exact_duplicates(docs: DataFrame, in_snapshot: Column | None = None) -> Data
     """
     split = F.xxhash64("doc_id") % 2 == 0 if in_snapshot is None else in_snapshot
     rows = fs.written(fingerprints(docs).withColumn("old", F.coalesce(split, F.lit(False))), "fingerprints")
-    known = fs.written(groups(rows.where("old")), "snapshot")
-    incoming = fs.written(groups(rows.where(~F.col("old"))), "batch")
-    merged = merge_batch(known, incoming).select("sha", "bytes", F.col("best.doc_id").alias("keep_id"), F.col("n").alias("group_size"))
+    texts = fs.written(groups(rows, "old"), "distinct-texts")
+    merged = merge_batch(texts.where("old").drop("old"), texts.where(~F.col("old")).drop("old")).select("sha", "bytes", F.col("best.doc_id").alias("keep_id"), F.col("n").alias("group_size"))
     return rows.join(merged, ["sha", "bytes"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("sha").alias("text_sha256")
     )
