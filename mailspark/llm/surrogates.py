@@ -1,16 +1,18 @@
 """Personal data replaced by surrogates of the same type.
 
 Every detected entity gets a stand-in drawn from a keyed digest: numbers keep
-their format, addresses stay addresses, and names keep their title, number of
-words, gender and script.  An entity has one surrogate everywhere, however it
-is written, so texts still refer to the same person.  Surrogates are checked
-across the corpus: where two entities would share one, all but the first draw
-again, until every entity has its own.
+their format, addresses stay addresses, and names keep their titles, number of
+words and script.  An entity has one surrogate everywhere, however it is
+written, so texts still refer to the same person: phone numbers go by their
+national part, and each word of a name by itself.  A name is known by a title
+or a common first name; from then on its words count wherever the text repeats
+them.  Surrogates are checked across the corpus: where two entities would share
+one, all but the first draw again, until every entity has its own.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +21,60 @@ from pyspark.sql import Window as W
 from mailspark.sources import fs
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-_NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
-MALE_TITLES, FEMALE_TITLES = ("Mr.", "Herr", "Monsieur", "Señor"), ("Mrs.", "Ms.", "Frau", "Madame", "Señora")
-# Kinds of personal data, tried in this order at each place.
+# Kinds of personal data besides names, tried in this order at each place.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.[0-9])",
-    "phone": r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-    "card": r"(?<![\w.-])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![\w-])",
+    "international phone": r"(?<![\w+])(?:\+|00(?=[1-9]))[0-9](?:[ ()./-]{0,3}[0-9]){7,14}(?![0-9])",
+    "phone": r"(?<![\w+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    # With the leading zero of a national number; dates look alike.
+    "national phone": r"(?<![\w+.,:/-])(?![0-9]{2}([./-])[0-9]{2}\1[0-9]{4})\(?0[1-9](?:[ ()./-]{0,2}[0-9]){7,10}(?![0-9])",
+    "card": r"(?<![\w.-])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?:\1[0-9]{3})?(?![\w-])",
+    "short card": r"(?<![\w.-])3[0-9]{3}([ -]?)[0-9]{6}\1[0-9]{4,5}(?![\w-])",
     "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-    "name": rf"(?<!\w)(?:{'|'.join(t.replace('.', '[.]') for t in MALE_TITLES + FEMALE_TITLES)}) {_NAME}(?: {_NAME})?",
 }
-ANY = "|".join(p.replace(r"([ -]?)", r"(?<sep>[ -]?)").replace(r"\1", r"\k<sep>") for p in PATTERNS.values())
+# Each pattern has one group at most, which needs a name of its own here.
+NUMBERS = "|".join(re.sub(r"\((\[[^]]+\]\??)\)", rf"(?<sep{i}>\1)", p).replace(r"\1", rf"\k<sep{i}>") for i, p in enumerate(PATTERNS.values()))
+# Country codes of phone numbers.
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+
+TITLES = (
+    "Mr Mister Sir Lord Mrs Ms Miss Mx Madam Lady Dr Doctor Prof Professor Rev Reverend Judge Senator Herr Herrn Frau Fräulein "
+    "Monsieur Madame Mademoiselle Mme Mlle Señor Señora Señorita Sr Sra Don Doña Signor Signora Господин Госпожа Κύριος Κυρία"
+).split()
+# Common first names, by gender.
+GIVEN_NAMES = {
+    "m": (
+        "Aaron Adam Adrian Ahmed Alan Albert Alejandro Alex Alexander Ali Andreas Andrew Anthony Antonio Arthur Benjamin Bernard Bernd Bill Bob Brian Bruce Bruno "
+        "Carl Carlos Charles Chris Christian Christopher Claude Daniel David Dennis Diego Dieter Donald Douglas Edward Eric Ernst Fernando Francisco François Frank Franz Fred "
+        "Friedrich Gary George Gerald Gerhard Greg Gregory Guillaume Günter Hans Harold Harry Heinrich Helmut Henri Henry Hugo Ian Ibrahim Jack Jacob Jacques James Jan Jason Javier "
+        "Jean Jeff Jeffrey Jerry Jim Joe Johann John Jonathan Jorge Joseph José Joshua Juan Jürgen Karl Keith Ken Kenneth Kevin Klaus Larry Lars Laurent Louis Luca Luis Manuel "
+        "Marc Marco Mario Mark Markus Martin Matthew Michael Michel Miguel Mike Mohamed Mohammed Muhammad Nicolas Nicholas Nick Olivier Omar Oscar Otto Pablo Patrick Paul Pedro Peter "
+        "Philip Philippe Pierre Rafael Ralph Raymond Richard Robert Roger Ronald Ryan Samuel Scott Sebastian Sergio Simon Stefan Stephen Steve Steven Thomas Tim Timothy Tom Tony "
+        "Uwe Victor Vincent Walter Werner William Wolfgang Алексей Александр Андрей Антон Борис Владимир Дмитрий Иван Михаил Николай Олег Павел Сергей Γιώργος Γιάννης Δημήτρης Κώστας Νίκος Πέτρος"
+    ).split(),
+    "f": (
+        "Alice Amanda Amy Ana Andrea Angela Anita Ann Anna Anne Barbara Beatriz Betty Birgit Brigitte Camille Carla Carmen Carol Caroline Catherine Cécile Chantal Charlotte Christina "
+        "Christine Claire Claudia Cristina Cynthia Deborah Diana Diane Donna Dorothy Elena Elizabeth Emily Emma Erika Eva Fatima Françoise Gabriele Hannah Heather Heike Helen Helga "
+        "Ingrid Irene Isabel Isabelle Jane Janet Jennifer Jessica Joan Joanna Judith Julia Julie Karen Karin Katherine Kathleen Kelly Kim Laura Lauren Linda Lisa Lucía Lucy Margaret "
+        "Maria María Marie Marta Martha Martina Mary Megan Melissa Michelle Monica Monika Monique Nadia Nancy Nathalie Nicole Olga Olivia Pamela Patricia Petra Rachel Rebecca Renate Rosa "
+        "Ruth Sabine Samantha Sandra Sara Sarah Sharon Silvia Sofia Sophie Stephanie Susan Susanne Sylvie Teresa Theresa Ursula Valérie Vanessa Vera Victoria "
+        "Анна Вера Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Άννα Ελένη Κατερίνα Μαρία Σοφία"
+    ).split(),
+}
+# A word of a name, such as Smith, O'Brien or McDonald, and what may stand before a family name.
+_WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{Ll}\p{M}]+(?:\p{Lu}[\p{Ll}\p{M}]+)?"
+_EDGE, _END = r"(?<![\p{L}\p{M}\p{N}_])", r"(?![\p{L}\p{M}\p{N}_])"
+_NAME = rf"(?:\p{{Lu}}\. ?)*+(?:(?:van|von|der|den|de|del|di|da|du|ter) )*+{_WORD}(?:-{_WORD})*+{_END}"
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of the words that looks at the first letter once."""
+    return "(?:" + "|".join(f"{a}(?:{'|'.join(w[1:] for w in words if w[0] == a)})" for a in sorted({w[0] for w in words})) + f"){_END}"
+
+
+_TITLE, _GIVEN = _any_of(TITLES), _any_of(GIVEN_NAMES["m"] + GIVEN_NAMES["f"])
+FULL_NAME = rf"{_EDGE}(?=\p{{Lu}})(?:(?:{_TITLE}\.?\s{{1,2}})++(?:{_GIVEN}[ -])*{_NAME}(?: {_NAME})?|(?:{_GIVEN}[ -])+{_NAME})"
 # First names by script and gender, and syllables of family names by script.
 FIRST_NAMES = {
     "latin": {"m": ("Adam", "Bruno", "Carl", "David", "Felix", "Hugo", "Leon", "Oscar"), "f": ("Alma", "Bella", "Clara", "Diana", "Emma", "Laura", "Nora", "Vera")},
@@ -44,43 +88,60 @@ SYLLABLES = {
 }
 
 
+def _digits(found: Column) -> Column:
+    return F.regexp_replace(found, "[^0-9]", "")
+
+
+def _pattern(text: Column) -> Column:
+    """What to replace in a text: numbers and addresses, and each word of the names that it gives in full."""
+    words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(FULL_NAME), F.lit(0)), lambda name: F.regexp_extract_all(name, F.lit(_WORD), F.lit(0))))
+    words = F.array_except(F.array_distinct(words), _one_of(TITLES))
+    either = F.array_join(F.concat(words, F.transform(words, F.upper)), "|")
+    return F.when(either == "", NUMBERS).otherwise(F.concat(F.lit(f"{NUMBERS}|{_EDGE}(?:"), either, F.lit(f"){_END}")))
+
+
 def _kind(found: Column) -> Column:
     """The kind of a match, told from its own characters."""
-    digits = F.length(F.regexp_replace(found, "[^0-9]", ""))
     return (
-        F.when(found.contains("@"), "email").when(found.rlike(r"^\p{L}"), "name").when(found.rlike(r"^[0-9]+(\.[0-9]+){3}$"), "ip")
-        .when(found.rlike("^[0-9]{3}-[0-9]{2}-"), "ssn").when((digits == 16) & ~found.startswith("+"), "card").otherwise("phone")
+        F.when(found.contains("@"), "email").when(found.rlike(r"^\p{L}"), "name").when(found.rlike(r"^[0-9]+(\.[0-9]+){3}$") & found.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), "ip")
+        .when(found.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "ssn").when((F.length(_digits(found)) >= 14) & found.rlike("^[1-9]"), "card").otherwise("phone")
     )
 
 
 def _canonical(kind: Column, found: Column) -> Column:
-    """What all ways to write an entity have in common."""
-    digits = F.regexp_replace(found, "[^0-9]", "")
-    return F.when(kind.isin("phone", "card", "ssn"), digits).when(kind == "email", F.lower(found)).otherwise(found)
+    """What all ways to write an entity have in common; of a phone number the national part."""
+    digits = _digits(found)
+    abroad = F.regexp_replace(digits, f"^(?:00)?{_COUNTRY}0?", "")
+    phone = F.when(found.rlike(r"^(?:\+|00)"), abroad).otherwise(F.regexp_replace(digits, "^0", ""))
+    return F.when(kind == "phone", phone).when(kind.isin("card", "ssn"), digits).when(kind.isin("email", "name"), F.lower(found)).otherwise(found)
+
+
+def _one_of(words: tuple[str, ...] | list[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")
 
 
-def _pick(options: tuple[str, ...], digest: Column, at: int) -> Column:
+def _pick(options: Column, digest: Column, at: int | Column) -> Column:
     """One of the options, by two hex digits of the digest."""
-    number = F.conv(F.substring(digest, at, 2), 16, 10).cast("int")
-    return F.element_at(F.array(*map(F.lit, options)), F.pmod(number, F.lit(len(options))) + 1)
+    number = F.conv(F.substr(digest, F.lit(at), F.lit(2)), 16, 10).cast("int")
+    return F.element_at(options, F.pmod(number, F.size(options)) + 1)
 
 
 def surrogate(kind: Column, entity: Column, digest: Column) -> Column:
     """The stand-in that a hex digest of 64 digits gives for a canonical entity."""
     number = lambda at: F.conv(F.substring(digest, at, 4), 16, 10).cast("int")
     stream = F.translate(digest, "abcdef", "246813")
-    # The country code and the card issuer's digit stay.
-    keep = F.when(kind == "phone", F.greatest(F.length(entity) - 10, F.lit(0))).when(kind == "card", 1).otherwise(0)
+    # The card issuer's digit stays.
+    keep = F.when(kind == "card", 1).otherwise(0)
     digits = F.concat(F.substr(entity, F.lit(1), keep), F.substr(stream, F.lit(1), F.length(entity) - keep))
-    ip = F.concat_ws(".", F.lit("10"), F.pmod(number(1), F.lit(256)), F.pmod(number(5), F.lit(256)), F.pmod(number(9), F.lit(256)))
-    female = reduce(Column.__or__, (entity.startswith(t + " ") for t in FEMALE_TITLES))
-    names = F.lit(None).cast("string")
-    for script, pattern in (("latin", r"\p{IsLatin}$"), ("greek", r"\p{IsGreek}$"), ("cyrillic", r"\p{IsCyrillic}$")):
-        first = F.when(female, _pick(FIRST_NAMES[script]["f"], digest, 1)).otherwise(_pick(FIRST_NAMES[script]["m"], digest, 1))
-        family = F.initcap(F.concat(*(_pick(SYLLABLES[script], digest, at) for at in (3, 5, 7, 9))))
-        two = F.size(F.split(entity, " ")) > 2
-        names = F.coalesce(names, F.when(entity.rlike(pattern), F.concat_ws(" ", F.element_at(F.split(entity, " "), 1), F.when(two, first), family)))
-    local = F.lower(_pick(FIRST_NAMES["latin"]["f"] + FIRST_NAMES["latin"]["m"], digest, 1))
+    ip = F.concat_ws(".", F.lit("10"), *(F.pmod(number(at), F.lit(256)) for at in (1, 5, 9)))
+    script = lambda of: F.when(entity.rlike(r"\p{IsGreek}$"), of("greek")).when(entity.rlike(r"\p{IsCyrillic}$"), of("cyrillic")).otherwise(of("latin"))
+    given = lambda g: F.array_contains(_one_of([n.lower() for n in GIVEN_NAMES[g]]), entity)
+    first_names = F.when(given("f"), script(lambda s: _one_of(FIRST_NAMES[s]["f"]))).when(given("m"), script(lambda s: _one_of(FIRST_NAMES[s]["m"])))
+    first = F.coalesce(_pick(first_names, digest, 1), F.lit(""))
+    count = F.lit(4)
+    rest = F.transform(F.slice(F.sequence(F.lit(1), F.lit(30)), F.lit(1), count), lambda i: _pick(script(lambda s: _one_of(SYLLABLES[s])), digest, 2 * i + 1))
+    names = F.lower(F.concat(first, F.array_join(rest, "")))
+    local = F.lower(_pick(_one_of(FIRST_NAMES["latin"]["f"] + FIRST_NAMES["latin"]["m"]), digest, 1))
     email = F.concat(local, F.lit("."), F.substr(stream, F.lit(11), F.lit(8)), F.lit("@example.org"))
     return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", names).otherwise(digits)
 
@@ -108,27 +169,30 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _written_like(found: Column, kind: Column, stand_in: Column) -> Column:
-    """A stand-in with the separators of the text it replaces."""
-    number_at = lambda i: F.length(F.regexp_replace(F.substr(found, F.lit(1), i + 1), "[^0-9]", ""))
-    spaced = F.transform(F.split(found, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substr(stand_in, number_at(i), F.lit(1))).otherwise(c))
-    return F.when(kind.isin("phone", "card", "ssn"), F.array_join(spaced, "")).otherwise(stand_in)
+    """A stand-in with the separators, the country code or the capitals of the text it replaces."""
+    stays = F.length(_digits(found)) - F.length(stand_in)
+    number_at = lambda i: F.length(_digits(F.substr(found, F.lit(1), i + 1))) - stays
+    spaced = F.transform(F.split(found, ""), lambda c, i: F.when(c.rlike("[0-9]") & (number_at(i) > 0), F.substr(stand_in, number_at(i), F.lit(1))).otherwise(c))
+    name = F.when(found == F.upper(found), F.upper(stand_in)).otherwise(F.initcap(stand_in))
+    return F.when(kind.isin("phone", "card", "ssn"), F.array_join(spaced, "")).when(kind == "name", name).otherwise(stand_in)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id, text, n_replaced`` for every row, with surrogates for all personal data.
 
     The same ``key`` gives the same surrogates for the same corpus.  A null
-    text stays null; texts without personal data stay as they are.  Only
-    ``doc_id`` and ``text`` are read; rows that repeat a ``doc_id`` are
-    replaced each.
+    text stays null; texts without personal data stay as they are.  Each word
+    of a name counts as replaced.  Only ``doc_id`` and ``text`` are read; rows
+    that repeat a ``doc_id`` are replaced each.
     """
-    found = docs.where(F.col("text").rlike(ANY)).select(F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "found"))
+    text = F.col("text")
+    found = docs.where(text.rlike(f"{NUMBERS}|{FULL_NAME}")).select(F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.regexp_extract_all(text, _pattern(text), F.lit(0))).alias("at", "found"))
     found = found.distinct().withColumn("kind", _kind(F.col("found")))
     found = fs.written(found.withColumn("entity", _canonical(F.col("kind"), F.col("found"))), "personal-data")
     named = found.join(assign_surrogates(found, key), ["kind", "entity"])
     named = named.withColumn("new", _written_like(F.col("found"), F.col("kind"), F.col("stand_in")))
     per_text = named.groupBy("row").agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "new"))), lambda s: s["new"]).alias("new"))
-    parts = F.zip_with(F.split("text", ANY, -1), "new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    parts = F.zip_with(F.split(text, _pattern(text), -1), "new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row")).join(per_text, "row", "left").select(
-        "doc_id", F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(parts, "")).alias("text"), F.coalesce(F.size("new"), F.lit(0)).alias("n_replaced")
+        "doc_id", F.when(F.col("new").isNull(), text).otherwise(F.array_join(parts, "")).alias("text"), F.coalesce(F.size("new"), F.lit(0)).alias("n_replaced")
     )

@@ -232,6 +232,24 @@ def test_surrogates(spark):
     assert out == again
 
 
+def test_surrogates_keep_references(spark):
+    # Made-up people and numbers.
+    texts = [
+        "Mr. John Smith met Dr. Smith. Later Smith wrote: SMITH agrees, as does John O'Brien.",
+        "John Smith has +1 217 555 0143, or 217-555-0143, and +44 20 7946 0958, at home (020) 7946 0958.",
+        "Cards 3782 822463 10005 and 378282246310005, due 01.02.2003 14:30. The Apache License holds.",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(table, "key").collect()}
+    first, family, again, bare, loud, first2, other = re.fullmatch(r"Mr\. (\w+) (\w+) met Dr\. (\w+)\. Later (\w+) wrote: (\w+) agrees, as does (\w+) (\w+)\.", out[0]).groups()
+    assert family == again == bare == loud.capitalize() != "Smith" and first == first2 != "John" and other not in ("O'Brien", family)
+    us, us2, uk, uk2 = re.fullmatch(rf"{first} {family} has \+1 ([\d ]+), or ([\d-]+), and \+44 ([\d ]+), at home \(0(.+)\.", out[1]).groups()
+    plain = [re.sub(r"\D", "", n) for n in (us, us2, uk, uk2)]
+    assert plain[0] == plain[1] != "2175550143" and plain[2] == plain[3] != "2079460958"
+    spaced, joined = re.fullmatch(r"Cards (\d{4} \d{6} \d{5}) and (\d{15}), due 01\.02\.2003 14:30\. The Apache License holds\.", out[2]).groups()
+    assert spaced.replace(" ", "") == joined != "378282246310005"
+
+
 def test_surrogates_are_distinct(spark):
     people = spark.range(30_000).select(F.lit("ip").alias("kind"), F.concat_ws(".", F.lit("77"), F.floor(F.col("id") / 250), F.col("id") % 250, F.lit("1")).alias("entity"))
     out = surrogates.assign_surrogates(people, "key")
