@@ -126,23 +126,27 @@ def _pick(options: Column, digest: Column, at: int | Column) -> Column:
     return F.element_at(options, F.pmod(number, F.size(options)) + 1)
 
 
-def surrogate(kind: Column, entity: Column, digest: Column) -> Column:
-    """The stand-in that a hex digest of 64 digits gives for a canonical entity."""
+def surrogate(kind: Column, entity: Column, digest: Column, attempt: Column) -> Column:
+    """The stand-in that a hex digest of 64 digits gives for a canonical entity.
+
+    Names and mail addresses grow with each attempt, so they never run out.
+    """
     number = lambda at: F.conv(F.substring(digest, at, 4), 16, 10).cast("int")
     stream = F.translate(digest, "abcdef", "246813")
     # The card issuer's digit stays.
     keep = F.when(kind == "card", 1).otherwise(0)
     digits = F.concat(F.substr(entity, F.lit(1), keep), F.substr(stream, F.lit(1), F.length(entity) - keep))
-    ip = F.concat_ws(".", F.lit("10"), *(F.pmod(number(at), F.lit(256)) for at in (1, 5, 9)))
+    # Private addresses first, then any.
+    ip = F.concat_ws(".", F.when(attempt < 8, 10).otherwise(F.pmod(number(13), F.lit(256))), *(F.pmod(number(at), F.lit(256)) for at in (1, 5, 9)))
     script = lambda of: F.when(entity.rlike(r"\p{IsGreek}$"), of("greek")).when(entity.rlike(r"\p{IsCyrillic}$"), of("cyrillic")).otherwise(of("latin"))
     given = lambda g: F.array_contains(_one_of([n.lower() for n in GIVEN_NAMES[g]]), entity)
     first_names = F.when(given("f"), script(lambda s: _one_of(FIRST_NAMES[s]["f"]))).when(given("m"), script(lambda s: _one_of(FIRST_NAMES[s]["m"])))
     first = F.coalesce(_pick(first_names, digest, 1), F.lit(""))
-    count = F.lit(4)
+    count = F.least(attempt + F.when(given("f") | given("m"), 0).otherwise(3), F.lit(30))
     rest = F.transform(F.slice(F.sequence(F.lit(1), F.lit(30)), F.lit(1), count), lambda i: _pick(script(lambda s: _one_of(SYLLABLES[s])), digest, 2 * i + 1))
     names = F.lower(F.concat(first, F.array_join(rest, "")))
     local = F.lower(_pick(_one_of(FIRST_NAMES["latin"]["f"] + FIRST_NAMES["latin"]["m"]), digest, 1))
-    email = F.concat(local, F.lit("."), F.substr(stream, F.lit(11), F.lit(8)), F.lit("@example.org"))
+    email = F.concat(local, F.lit("."), F.substr(stream, F.lit(11), attempt + 8), F.lit("@example.org"))
     return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", names).otherwise(digits)
 
 
@@ -157,7 +161,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     drawn = fs.written(known.withColumn("attempt", F.lit(0)), "surrogate-draws")
     while True:
         digest = F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", "attempt", F.sha2(F.concat_ws("|", F.lit(key), "entity"), 256)), 256)
-        named = drawn.withColumn("stand_in", surrogate(F.col("kind"), F.col("entity"), digest))
+        named = drawn.withColumn("stand_in", surrogate(F.col("kind"), F.col("entity"), digest, F.col("attempt")))
         place = F.row_number().over(W.partitionBy("kind", "stand_in").orderBy("attempt", "entity"))
         taken = known.select("kind", F.col("entity").alias("stand_in"), F.lit(True).alias("real"))
         checked = named.withColumn("place", place).join(taken, ["kind", "stand_in"], "left")

@@ -250,6 +250,14 @@ def test_surrogates_keep_references(spark):
     assert spaced.replace(" ", "") == joined != "378282246310005"
 
 
+def test_surrogate_names_never_run_out(spark):
+    # More names than short stand-ins, and two in a script without syllables of its own.
+    names = spark.range(70_000).select(F.lit("name").alias("kind"), F.concat(F.lit("q"), F.col("id").cast("string")).alias("entity"))
+    names = names.unionByName(spark.createDataFrame([("name", "պետրոսյան"), ("name", "սարգսյան")], names.schema))
+    out = surrogates.assign_surrogates(names, "key")
+    assert out.where("stand_in > ''").select("stand_in").distinct().count() == 70_002
+
+
 def test_surrogates_are_distinct(spark):
     people = spark.range(30_000).select(F.lit("ip").alias("kind"), F.concat_ws(".", F.lit("77"), F.floor(F.col("id") / 250), F.col("id") % 250, F.lit("1")).alias("entity"))
     out = surrogates.assign_surrogates(people, "key")
