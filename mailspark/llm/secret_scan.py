@@ -24,7 +24,8 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+# Shorter tokens can hardly reach the odds below.
+TOKEN = r"[A-Za-z0-9+/_=-]{12,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 # Log-odds for random, in total and per character, from which a token is reported.
 MIN_TOTAL, MIN_MEAN = 15.0, 0.5
@@ -48,7 +49,8 @@ def random_log_odds(labelled: DataFrame) -> list[float]:
     """Log-odds for random of every character pair, from ``value, random`` strings.
 
     Row by row of the pair table over ``ALPHABET``; other characters share a
-    last place.  Counts start at one half.
+    last place.  Counts start at one half in the mean, more for characters that
+    are common after others, so rare first characters count too.
     """
     k = len(ALPHABET) + 1
     at = lambda c: F.when(F.instr(F.lit(ALPHABET), c) > 0, F.instr(F.lit(ALPHABET), c) - 1).otherwise(k - 1)
@@ -57,6 +59,12 @@ def random_log_odds(labelled: DataFrame) -> list[float]:
     counts = {True: [[0.5] * k for _ in range(k)], False: [[0.5] * k for _ in range(k)]}
     for r in pairs.groupBy("random", at(F.substring("pair", 1, 1)).alias("a"), at(F.substring("pair", 2, 1)).alias("b")).agg(F.sum("count").alias("n")).collect():
         counts[r.random][r.a][r.b] += r.n
+    for rows in counts.values():
+        ends = [sum(row[b] for row in rows) for b in range(k)]
+        for a, row in enumerate(rows):
+            # Ordinary words were chosen without digits, which says nothing of what follows one.
+            if not (a < k - 1 and ALPHABET[a].isdigit()):
+                rows[a] = [n - 0.5 + 0.5 * k * end / sum(ends) for n, end in zip(row, ends)]
     share = lambda row, b: math.log(row[b] / sum(row))
     return [share(counts[True][a], b) - share(counts[False][a], b) for a in range(k) for b in range(k)]
 

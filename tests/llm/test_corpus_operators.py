@@ -211,6 +211,16 @@ def test_secrets(spark):
     assert not any(out[2][k] for k in spans) and not any(out[3][k] for k in spans)
 
 
+def test_short_secrets(spark, sf001):
+    # Made-up keys of 16 characters without a keyword before them.
+    rng = np.random.default_rng(3)
+    keys = ["".join(rng.choice(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"), 16)) for _ in range(200)]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    table = docs.unionByName(spark.createDataFrame([(-1, " ".join(keys))], docs.schema))
+    out = {r.doc_id: [s.value for s in r.random] for r in secret_scan.find_secrets(table).collect()}
+    assert len(set(out.pop(-1)) & set(keys)) > 170 and sum(map(len, out.values())) < 5
+
+
 def test_surrogates(spark):
     # Made-up people and numbers.
     texts = [
