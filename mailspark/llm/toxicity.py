@@ -55,43 +55,62 @@ def words_of(text: str | None) -> set[str]:
 
 def features_of(text: str | None) -> set[str]:
     """The words of a text, and each longer word's beginnings."""
-    words = words_of(text)
+    return _features(words_of(text))
+
+
+def _features(words: set[str]) -> set[str]:
     return words | {w[:k] + "*" for w in words for k in STEMS if len(w) > k}
 
 
-def fit_classifier(texts: list[set[str]], toxic: np.ndarray, words: list[str], identity=IDENTITY_TERMS, fairness: float = 10.0, ridge: float = 1e-3, steps: int = 600) -> ToxicityModel:
+def swap_changes(words: set[str], identity=IDENTITY_TERMS) -> list[list[str]]:
+    """What features each identity swap takes from a text (``-feature``) and adds to it (``+feature``).
+
+    Each identity word is replaced by the next of its kind that the text lacks.
+    """
+    out, before = [], None
+    for kind in identity:
+        for i, term in enumerate(kind):
+            other = next((t for t in kind[i + 1 :] + kind[:i] if t not in words), None)
+            if term in words and other:
+                before = before or _features(words)
+                after = _features(words - {term} | {other})
+                out.append(sorted({"-" + f for f in before - after} | {"+" + f for f in after - before}))
+    return out
+
+
+def fit_classifier(texts: list[set[str]], toxic: np.ndarray, words: list[str], identity=IDENTITY_TERMS, fairness: float = 10.0, ridge: float = 1e-3, steps: int = 600, changes: list[list[str]] | None = None) -> ToxicityModel:
     """Fit word weights to labelled word sets, penalising changes under identity swaps.
 
     Minimises log-loss + ridge * |w|^2 + fairness * mean squared change of the
-    logit over counterfactual pairs, by accelerated gradient steps.
+    logit over counterfactual pairs, by accelerated gradient steps.  ``changes``
+    are the pairs' differences (see ``swap_changes``), by default those of ``texts``.
     """
     column = {w: i for i, w in enumerate(words)}
-    swaps = {t: kind[(i + 1) % len(kind)] for kind in identity for i, t in enumerate(kind) if t in column}
-    rows, cols, before, after = [], [], [], []
+    if changes is None:
+        changes = [c for text in texts for c in swap_changes({w for w in text if not w.endswith("*")}, identity)]
+    rows, cols = [], []
     for i, text in enumerate(texts):
         for w in text & column.keys():
             rows.append(i)
             cols.append(column[w])
-            if w in swaps:
-                before.append(column[w])
-                after.append(column.get(swaps[w], len(words)))
     rows, cols = np.array(rows, dtype=np.int64), np.array(cols, dtype=np.int64)
-    before, after = np.array(before, dtype=np.int64), np.array(after, dtype=np.int64)
+    moved = [(i, column[f[1:]], 1.0 if f[0] == "+" else -1.0) for i, change in enumerate(changes) for f in change if f[1:] in column]
+    pair, feature, sign = (np.array([m[j] for m in moved], dtype=kind) for j, kind in enumerate((np.int64, np.int64, float)))
     n, k, y = max(1, len(texts)), len(words), toxic.astype(float)
-    w = np.zeros(k + 1)
+    w = np.zeros(k)
     bias = float(np.log((y.sum() + 0.5) / (n - y.sum() + 0.5)))
     busiest = np.bincount(rows, minlength=1).max() if len(rows) else 0
-    pull = fairness / max(1, len(before))
-    rate = 1.0 / (0.25 * (busiest + 1) + ridge + 4 * pull * (np.bincount(np.concatenate((before, after)), minlength=1).max() if len(before) else 0))
+    pull = fairness / max(1, len(changes))
+    steepest = 2 * pull * np.bincount(pair).max() * np.bincount(feature).max() if len(pair) else 0
+    rate = 1.0 / (0.25 * (busiest + 1) + ridge + steepest)
     ahead, ahead_bias, old, old_bias = w.copy(), bias, w, bias
     for step in range(1, steps + 1):
         z = ahead_bias + np.bincount(rows, ahead[cols], minlength=len(texts))
         miss = 1 / (1 + np.exp(-z)) - y
-        slope = np.bincount(cols, miss[rows], minlength=k + 1) / n + ridge * ahead
-        if len(before):
-            change = ahead[before] - ahead[after]
-            slope += 2 * pull * (np.bincount(before, change, minlength=k + 1) - np.bincount(after, change, minlength=k + 1))
-        slope[k] = 0.0
+        slope = np.bincount(cols, miss[rows], minlength=k) / n + ridge * ahead
+        if len(pair):
+            change = np.bincount(pair, sign * ahead[feature])
+            slope += 2 * pull * np.bincount(feature, sign * change[pair], minlength=k)
         w, bias = ahead - rate * slope, ahead_bias - rate * miss.sum() / n
         push = (step - 1) / (step + 2)
         ahead, ahead_bias = w + push * (w - old), bias + push * (bias - old_bias)
@@ -103,7 +122,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, identity=IDENTITY_TERMS, ma
     """Fit the classifier to the texts that ``labels`` (``doc_id, toxic``) marks.
 
     At most ``max_labelled`` rows are used, a bounded sample.  Executors cut
-    the texts into words; only the sets of telling words reach the driver.
+    the texts into words; only the telling words and the changes by
+    identity swaps reach the driver.
     Rows without a label are ignored, and without any label every text scores
     the same.
     """
@@ -113,10 +133,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, identity=IDENTITY_TERMS, ma
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [sorted(features_of(t)) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], pa.array(words, pa.list_(pa.string()))], names=["doc_id", "toxic", "words"])
+            texts = [words_of(t) for t in batch["text"].to_pylist()]
+            words = pa.array([sorted(_features(t)) for t in texts], pa.list_(pa.string()))
+            changes = pa.array([swap_changes(t, identity) for t in texts], pa.list_(pa.list_(pa.string())))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], words, changes], names=["doc_id", "toxic", "words", "changes"])
 
-    sets = texts.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "text").mapInArrow(rows, "doc_id long, toxic int, words array<string>")
+    sets = texts.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "text").mapInArrow(rows, "doc_id long, toxic int, words array<string>, changes array<array<string>>")
     sets = sets.checkpoint()
     n, bad = sets.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     seen = sets.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("a"), F.count(F.lit(1)).alias("m"))
@@ -127,8 +149,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, identity=IDENTITY_TERMS, ma
     telling = seen.where(F.col("m") < n).withColumn("evidence", evidence).where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("m") > 1))
     telling = [r.word for r in telling.orderBy(F.desc("evidence"), "word").limit(MAX_WORDS).collect()]
     words = sorted({*telling, *fixed})
-    kept = sets.select("doc_id", "toxic", F.array_intersect("words", F.array(*map(F.lit, words))).alias("words")).orderBy("doc_id").collect()
-    return fit_classifier([set(r.words) for r in kept], np.array([r.toxic for r in kept]), words, identity)
+    kept = sets.select("doc_id", "toxic", F.array_intersect("words", F.array(*map(F.lit, words))).alias("words"), "changes").orderBy("doc_id").collect()
+    return fit_classifier([set(r.words) for r in kept], np.array([r.toxic for r in kept]), words, identity, changes=[c for r in kept for c in r.changes])
 
 
 def _scorer(model: ToxicityModel):

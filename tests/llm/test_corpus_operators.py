@@ -189,6 +189,19 @@ def test_toxicity_learns_insults_not_identities(spark):
     assert fair["muslim"] - fair["christian"] < 0.3 * (plain["muslim"] - plain["christian"])
 
 
+def test_toxicity_is_fair_in_word_beginnings(spark):
+    # Made-up labels in which one group is mentioned mostly in toxic texts.
+    rng = np.random.default_rng(6)
+    toxic = np.arange(2000) % 4 == 0
+    texts = [toxicity.features_of(f"{'scoundrel' if bad and i % 8 else ''} {'muslim' if rng.random() < (0.6 if bad else 0.1) else ''} {'christian' if rng.random() < 0.1 else ''}") for i, bad in enumerate(toxic)]
+    words = sorted(set().union(*texts, *(toxicity.features_of(t) for t in toxicity.IDENTITY_TERMS[3])))
+    gap = {}
+    for fairness in (0.0, 100.0):
+        weights = toxicity.fit_classifier(texts, toxic, words, fairness=fairness).weights
+        gap[fairness] = sum(weights[f] for f in toxicity.features_of("muslim")) - sum(weights[f] for f in toxicity.features_of("christian"))
+    assert abs(gap[100.0]) < 0.3 * gap[0.0]
+
+
 def test_toxicity_on_held_out_texts(spark, sf001):
     docs, labels = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
     held = F.col("doc_id") % 5 == 0
