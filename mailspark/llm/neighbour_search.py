@@ -125,6 +125,19 @@ def _top(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(out)
 
 
+def block_counts(placed: DataFrame) -> DataFrame:
+    """``part, blocks``: into how many blocks the rows of each partition go.
+
+    Rows are dealt by a hash, so blocks aim at an eighth less than ``BLOCK``.
+    """
+    return placed.groupBy("part").agg((1 + F.floor(F.count(F.lit(1)) / (BLOCK * 7 // 8))).alias("blocks"))
+
+
+def in_blocks(placed: DataFrame, counts: DataFrame) -> DataFrame:
+    """The placed rows with the ``block`` of their partition that they belong to."""
+    return placed.join(F.broadcast(counts), "part").withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(7)), "blocks")).drop("blocks")
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """``query_id, rank, vec_id, score``: about the ``k`` nearest of every query row.
 
@@ -140,7 +153,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     parts = int(min(MAX_PARTITIONS, max(1, n // PARTITION_ROWS)))
     weights, visits = fit_index(np.array(sample), parts, k)
-    blocks = 1 + n // (weights.shape[1] * BLOCK)
     shared = rows.sparkSession.sparkContext.broadcast(weights)
 
     def placed(count: int):
@@ -153,10 +165,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         return place
 
     schema = "vec_id long, v array<double>, parts array<long>"
-    salt = lambda n: F.pmod(F.xxhash64("vec_id", F.lit(7)), F.lit(n))
-    base = rows.mapInPandas(placed(1), schema).select("vec_id", "v", F.col("parts")[0].alias("part"), salt(blocks).alias("block"))
+    base = fs.written(rows.mapInPandas(placed(1), schema).select("vec_id", "v", F.col("parts")[0].alias("part")), "placed-vectors")
+    counts = block_counts(base)
     asked = rows.where(is_query).mapInPandas(placed(visits), schema).select("vec_id", "v", F.explode("parts").alias("part"))
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    asked = asked.join(F.broadcast(counts), "part").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+    base = in_blocks(base, counts)
 
     def search(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(found):

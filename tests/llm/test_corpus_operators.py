@@ -317,3 +317,10 @@ def test_neighbours(spark, sf001):
         hits += len({i for _, i, _ in found} & set(ids[np.argsort(-products)[:20]]))
         total += 20
     assert hits >= 0.9 * total
+
+
+def test_neighbour_blocks_are_bounded(spark):
+    # Most vectors in one partition, as copies of one vector would be.
+    placed = spark.range(60_000).select(F.col("id").alias("vec_id"), F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 16).alias("part"))
+    blocks = neighbour_search.in_blocks(placed, neighbour_search.block_counts(placed)).groupBy("part", "block").count().collect()
+    assert sum(r["count"] for r in blocks) == 60_000 and max(r["count"] for r in blocks) <= neighbour_search.BLOCK
