@@ -6,6 +6,8 @@ written and read again before the next.  ``run`` returns the last result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,16 @@ from mailspark.llm.queries import piece_model
 from mailspark.sources import fs
 
 
-def _only(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The documents whose id is marked as kept."""
-    ids = decided.where("kept").select(F.col("doc_id").alias("kept_id")).hint("shuffle_hash")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+def _only_kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``decide`` marks as kept.
+
+    It sees a number of the row as ``doc_id``, in the order of the real ids,
+    so rows that share an id, or have none, are told apart.
+    """
+    ordered = docs.orderBy("doc_id", F.xxhash64("text"))
+    numbered = fs.written(ordered.withColumn("row_number_", F.monotonically_increasing_id()), "numbered")
+    kept = decide(numbered.select(F.col("row_number_").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("row_number_"))
+    return numbered.join(kept.hint("shuffle_hash"), "row_number_", "left_semi").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,12 +36,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of equal texts."""
-    return _only(docs, exact_duplicates.exact_duplicates(docs))
+    return _only_kept(docs, exact_duplicates.exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near-duplicates."""
-    return _only(docs, near_duplicates.near_duplicates(docs))
+    return _only_kept(docs, near_duplicates.near_duplicates)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

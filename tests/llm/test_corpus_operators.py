@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mailspark.llm import chat, exact_duplicates, mixing, near_duplicates, neighbour_search, pieces, repeats, secret_scan, surrogates, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double"
@@ -324,3 +325,12 @@ def test_neighbour_blocks_are_bounded(spark):
     placed = spark.range(60_000).select(F.col("id").alias("vec_id"), F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 16).alias("part"))
     blocks = neighbour_search.in_blocks(placed, neighbour_search.block_counts(placed)).groupBy("part", "block").count().collect()
     assert sum(r["count"] for r in blocks) == 60_000 and max(r["count"] for r in blocks) <= neighbour_search.BLOCK
+
+
+def test_pipeline_drops_copies_under_one_id(spark):
+    # Made-up rows: one text stored twice under one id, twice without an id, and another text under the first id.
+    one, two, three = (_sentence(seed, 40) for seed in (7, 8, 9))
+    table = spark.createDataFrame([(1, one), (1, one), (None, two), (None, two), (1, three), (2, one)], "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        out = [(r.doc_id, r.text) for r in stage(spark, table, "").collect()]
+        assert len(out) == 3 and set(out) == {(1, one), (None, two), (1, three)}
