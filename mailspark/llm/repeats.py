@@ -7,8 +7,8 @@ share it.  Neighbouring windows with one minimiser form a stretch of text.
 Stretches whose minimiser occurs once are unique, and equal stretches are
 repeats as a whole.  What remains are different stretches that share a
 minimiser, at the edges of repeats.  Their text is gathered by minimiser and
-put in suffix order.  There the previous and the next smaller position of each
-suffix give its longest earlier match, and the larger ones its later matches.
+put in suffix order, where equal windows are neighbours: each learns whether it
+has an earlier and a later match.
 """
 
 from __future__ import annotations
