@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailspark.llm import exact_duplicates as exact
-from mailspark.llm import mixing, near_duplicates, neighbour_search, pieces, repeats, secret_scan, surrogates, toxicity
+from mailspark.llm import mixing, near_duplicates, neighbour_search, phrases, pieces, repeated_windows, repeats, secret_scan, surrogates, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return neighbour_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without runs of 35 words that occur elsewhere."""
+    out = repeated_windows.remove_repeated_windows(_table(spark, folder, "documents"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))

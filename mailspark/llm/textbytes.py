@@ -56,17 +56,19 @@ def powers(n: int, base: int = _BASE) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, block: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word, A-Z lower-cased, and the index of each text's first word.
+def words_between(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE, fold: bool = True, block: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash, the start and the end of every word of some texts.
 
-    Words are the longest runs without ASCII white space inside one text.
+    Words are the longest runs inside one text without a byte that ``gaps``
+    marks, by default ASCII white space.  ``fold`` lower-cases A-Z first.
     """
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
     ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
     words = np.empty(len(starts), dtype=np.uint64)
+    values = _BYTE[_FOLD] if fold else _BYTE
     inverse = pow(_BASE, -1, 1 << 64)
     power, back = powers(block), powers(block, inverse)
     i = 0
@@ -76,9 +78,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, block: int = 1 << 20) ->
         if e[-1] > len(power):
             power, back = powers(int(e[-1])), powers(int(e[-1]), inverse)
         total = np.zeros(e[-1] + 1, dtype=np.uint64)
-        np.cumsum(_BYTE[_FOLD[data[starts[i] : ends[j - 1]]]] * power[: e[-1]], out=total[1:])
+        np.cumsum(values[data[starts[i] : ends[j - 1]]] * power[: e[-1]], out=total[1:])
         words[i:j] = mix((total[e] - total[s]) * back[s])
         i = j
+    return words, starts, ends
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word, and the index of each text's first word."""
+    words, starts, _ = words_between(data, offsets, fold=fold)
     return words, np.searchsorted(starts, offsets)
 
 
