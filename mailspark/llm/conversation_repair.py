@@ -152,14 +152,28 @@ def _piece_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(held, columns=columns)
 
 
-def _join_pieces(pieces: pd.DataFrame) -> pd.DataFrame:
-    """All pieces of one conversation to its repair."""
-    pieces = pieces.sort_values("place")
-    cells = [{(s // 4, s % 4): (int(c), e) for s, c, e in zip(*row)} for row in zip(pieces["spans"], pieces["costs"], pieces["edits"])]
-    cost, audit = cheapest_repair(combine_all(cells))
-    edges = list(pieces["edges"])
-    illegal = int(pieces["illegal"].sum()) + sum(a[1] + b[0] not in ("su", "ua", "au") for a, b in zip(edges, edges[1:]))
-    return pd.DataFrame({"conv_id": pieces["conv_id"].iloc[:1], "illegal": illegal, "cost": cost, "audit": audit})
+def _joined_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sorted pieces of each conversation to its repair."""
+    cells: list[Cell] = []
+    conv, illegal, last = None, 0, None
+
+    def done() -> tuple:
+        return (conv, illegal, *cheapest_repair(combine_all(cells)))
+
+    for batch in batches:
+        out: list[tuple] = []
+        conv_ids = batch["conv_id"].astype(object).where(batch["conv_id"].notna(), None)
+        for conv_id, edges, wrong, *cell in zip(conv_ids, batch["edges"], batch["illegal"], batch["spans"], batch["costs"], batch["edits"]):
+            if cells and conv_id != conv:
+                out.append(done())
+                cells, illegal, last = [], 0, None
+            conv = conv_id
+            illegal += wrong + (last is not None and last + edges[0] not in ("su", "ua", "au"))
+            last = edges[1]
+            cells.append({(s // 4, s % 4): (int(c), e) for s, c, e in zip(*cell)})
+        yield pd.DataFrame(out, columns=["conv_id", "illegal", "cost", "audit"])
+    if cells:
+        yield pd.DataFrame([done()], columns=["conv_id", "illegal", "cost", "audit"])
 
 
 def plan_repairs(faulty: DataFrame) -> DataFrame:
@@ -177,7 +191,8 @@ def plan_repairs(faulty: DataFrame) -> DataFrame:
     ordered = faulty.withColumn("sign", sign).repartitionByRange("conv_id", "turn", "role").sortWithinPartitions(*order)
     placed = ordered.select("conv_id", F.monotonically_increasing_id().alias("place"), "role", "sign")
     pieces = placed.mapInPandas(_piece_rows, "conv_id long, place long, edges array<string>, illegal long, spans array<int>, costs array<long>, edits array<string>")
-    return pieces.groupBy("conv_id").applyInPandas(_join_pieces, "conv_id long, illegal long, cost long, audit string")
+    joined = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    return joined.mapInPandas(_joined_rows, "conv_id long, illegal long, cost long, audit string")
 
 
 def _repaired_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -263,7 +278,7 @@ def repair_report(messages: DataFrame, conversations: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("fault") == f).alias(f) for f in ("blank", "duplicate", "truncated")]
     gaps = F.max("turn").cast("long") - F.min("turn") + 1 - F.count_distinct("turn")
     facts = rows.groupBy("conv_id").agg(F.coalesce(gaps, F.lit(0)).cast("long").alias("gaps"), *counts)
-    plans = plan_repairs(rows)
+    plans = fs.written(plan_repairs(rows), "repairs")
     digests = message_digests(repaired_messages(rows, plans)).withColumnRenamed("sha256", "repaired_sha256")
     parts = conversations.select("conv_id", F.lit(True).alias("asked"))
     for part in (facts, plans, digests):
