@@ -31,6 +31,8 @@ MAP_BITS = 1 << 26
 # Words whose pairs stand in the trie, and phrases that are joined to longer ones for it.
 HEAD_WORDS, HEAD_PHRASES = 512, 2048
 MAX_TRIE = HEAD_WORDS**2
+# Into how many parts a language is divided to find its best phrases.
+PARTS = 64
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -254,12 +256,14 @@ def mine_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, top: in
             rows = rows.join(most, keys, "left").where(F.col("most").isNull() | (100 * F.col("most") < cover * F.col("a"))).drop("most")
         scored = rows if scored is None else scored.unionByName(rows, allowMissingColumns=True)
     named = scored.join(words.select("lang", "w1", F.col("word").alias("t1")), "w1")
-    best = W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    # Words are looked up only for phrases that can still be among the first.
-    named = fs.written(named.withColumn("place", F.rank().over(best)).where(F.col("place") <= top).drop("place"), "best-phrases")
+    # First in many parts of a language, then in all of it; words are looked up only for what is left.
+    order, best = (F.desc("score"), F.desc("a")), W.partitionBy("lang")
+    for group in (W.partitionBy("lang", F.pmod("w1", F.lit(PARTS))), best):
+        named = named.withColumn("place", F.rank().over(group.orderBy(*order))).where(F.col("place") <= top).drop("place")
+    named = fs.written(named, "best-phrases")
     for i in range(2, longest + 1):
         named = named.join(words.select(F.col("w1").alias(f"w{i}"), F.col("word").alias(f"t{i}")), f"w{i}", "left")
     named = named.withColumn("phrase", F.concat_ws(" ", *(f"t{i}" for i in range(1, longest + 1))))
-    rank = F.row_number().over(best.orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    rank = F.row_number().over(best.orderBy(*order, "phrase"))
     named = named.withColumn("rank", rank).where(F.col("rank") <= top)
     return named.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
