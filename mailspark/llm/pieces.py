@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 BPE, UNIGRAM = "bpe", "unigram"
 SPACE = "▁"
-# Words and pairs of pieces that a task remembers before it starts afresh.
-MAX_REMEMBERED = 1_000_000
+# Bytes of words, and number of pairs of pieces, that a task remembers before it starts afresh.
+MAX_WORD_BYTES, MAX_PAIRS = 64 << 20, 300_000
+# What an entry of the word table takes besides its letters and ids, about.
+_ENTRY_BYTES = 200
 # What an unknown character costs more than the worst piece of a unigram model.
 UNKNOWN_PENALTY = 10.0
 
@@ -99,6 +101,7 @@ class Encoder:
         marks = re.escape("".join(sorted(_separate_marks(self.ids))))
         self.word = re.compile(rf"{SPACE}*[^\W_]+(?=[{SPACE}{marks}]|\Z)|{SPACE}*[{marks}]+(?=[^\W_]|{SPACE}|\Z)|{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.words: dict[str, bytes] = {}
+        self.word_bytes = 0
         self.fits: dict[int, bool] = {}
 
     def _stays(self, left: int, right: int) -> bool:
@@ -133,7 +136,7 @@ class Encoder:
             if before >= 0:
                 fit = fits.get(before * count + piece)
                 if fit is None:
-                    if len(fits) >= MAX_REMEMBERED:
+                    if len(fits) >= MAX_PAIRS:
                         fits.clear()
                     fit = fits[before * count + piece] = self._stays(before, piece)
             else:
@@ -180,9 +183,12 @@ class Encoder:
         return b"".join([known.get(w) or new(w) for w in self.word.findall(SPACE + text.replace(" ", SPACE))])
 
     def _new_word(self, word: str) -> bytes:
-        if len(self.words) >= MAX_REMEMBERED:
+        ids = self.encode_word(word)
+        self.word_bytes += _ENTRY_BYTES + 2 * len(word) + len(ids)
+        if self.word_bytes > MAX_WORD_BYTES:
             self.words.clear()
-        ids = self.words[word] = self.encode_word(word)
+            self.word_bytes = 0
+        self.words[word] = ids
         return ids
 
 
@@ -202,25 +208,39 @@ def byte_table(model: PieceModel) -> list[bytes]:
     return table
 
 
-def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
+def _texts_of(tokens: pa.ListArray, table: np.ndarray) -> pa.Array:
+    """The text of each row of ids; ``table`` has the bytes of every id."""
+    texts = []
+    for ids in tokens:
+        text = b"".join(table[ids.values.to_numpy(zero_copy_only=False)]).decode("utf-8", "replace")[1:] if ids.is_valid else None
+        texts.append(text)
+    return pa.array(texts, pa.string())
+
+
+def encode_texts(docs: DataFrame, model: PieceModel, decode: bool = False) -> DataFrame:
     """``doc_id, n_tokens, token_ids`` for every row; a null or empty text has no tokens.
 
     Only ``doc_id`` and ``text`` are read; whole texts are encoded, and rows
-    that repeat an id are encoded each.
+    that repeat an id are encoded each.  With ``decode`` a column ``decoded``
+    holds what the ids stand for, as ``decode_tokens`` gives it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Executors may lack this package, and broadcasts name classes by their module.
+    shared = docs.sparkSession.sparkContext.broadcast((vars(model), byte_table(model) if decode else None))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        fields, known = shared.value
+        encoder, table = Encoder(PieceModel(**fields)), np.array(known, dtype=object)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
                 ids = [encoder.encode(t or "") for t in part["text"].to_pylist()]
                 ends = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), dtype=np.int32))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(ends)), tokens], names=["doc_id", "n_tokens", "token_ids"])
+                columns = {"doc_id": part["doc_id"], "n_tokens": pa.array(np.diff(ends)), "token_ids": tokens}
+                yield pa.RecordBatch.from_pydict(columns | ({"decoded": _texts_of(tokens, table)} if decode else {}))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, n_tokens int, token_ids array<int>")
+    schema = "doc_id long, n_tokens int, token_ids array<int>" + (", decoded string" if decode else "")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, schema)
 
 
 def decode_tokens(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -236,13 +256,6 @@ def decode_tokens(encoded: DataFrame, model: PieceModel) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.array(shared.value, dtype=object)
         for batch in batches:
-            texts = []
-            for ids in batch["token_ids"]:
-                if not ids.is_valid:
-                    texts.append(None)
-                    continue
-                text = b"".join(table[ids.values.to_numpy(zero_copy_only=False)]).decode("utf-8", "replace")
-                texts.append(text[1:])
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(texts, pa.string())], names=[*columns, "decoded"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), _texts_of(batch["token_ids"], table)], names=[*columns, "decoded"])
 
     return encoded.select(*columns).mapInArrow(rows, schema)

@@ -26,8 +26,7 @@ def piece_model(model_file: str | None = None) -> pieces.PieceModel:
 
 def encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    model = piece_model(model_file)
-    return pieces.decode_tokens(pieces.encode_texts(_table(spark, folder, "documents"), model), model)
+    return pieces.encode_texts(_table(spark, folder, "documents"), piece_model(model_file), decode=True)
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:

@@ -29,7 +29,7 @@ def weights(n: int) -> np.ndarray:
     return mix(np.arange(1, n + 1, dtype=np.uint64) << np.uint64(9)) | np.uint64(1)
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of whole rows of about ``max_bytes`` of text.
 
     Yields the rows, their UTF-8 bytes and the offset of each text; a null

@@ -3,6 +3,10 @@
 import hashlib
 import os
 import re
+import subprocess
+import sys
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from mailspark.llm import chat, exact_duplicates, mixing, near_duplicates, neighbour_search, pieces, repeats, secret_scan, surrogates, toxicity
 
+ROOT = Path(__file__).resolve().parents[2]
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -334,3 +339,31 @@ def test_pipeline_drops_copies_under_one_id(spark):
     for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
         out = [(r.doc_id, r.text) for r in stage(spark, table, "").collect()]
         assert len(out) == 3 and set(out) == {(1, one), (None, two), (1, three)}
+
+
+def test_pipeline_mixes_texts_under_one_id(spark):
+    # Made-up rows: texts that share an id or have none, and columns with names that the stage uses itself.
+    texts = [_sentence(seed, 5 + seed % 40) for seed in range(100, 140)]
+    rows = [((1, None)[i % 2], t, "ab"[i % 3 == 0], i, "x") for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, key string")
+    mixed = corpus_pipeline.mix(spark, table, "")
+    assert mixed.columns == table.columns
+    taken = Counter(r.text for r in mixed.collect())
+    size = {t: len(t.split()) for t in texts}
+    assert max(taken.values()) <= 2 and set(taken) <= set(texts)
+    assert abs(sum(size[t] * n for t, n in taken.items()) - 1.5 * sum(size.values())) < 0.05 * sum(size.values())
+
+
+def test_models_reach_executors_without_the_package(data_root, tmp_path):
+    # Python workers start in a folder from which the package can't be imported.
+    program = f"""
+import sys
+sys.path.insert(0, {str(ROOT)!r})
+from mailspark.llm import queries
+from mailspark.session import get_spark
+spark = get_spark("elsewhere", master="local[2]", conf={{"spark.checkpoint.dir": {str(tmp_path / "checkpoints")!r}}})
+for query in (queries.encoded_documents, queries.document_toxicity, queries.document_phrases):
+    assert query(spark, {str(data_root / "sf0.001")!r}).count()
+"""
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True, timeout=600)
