@@ -23,9 +23,10 @@ def _only_kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> Dat
     so rows that share an id, or have none, are told apart.
     """
     ordered = docs.orderBy("doc_id", F.xxhash64("text"))
-    numbered = fs.written(ordered.withColumn("row_number_", F.monotonically_increasing_id()), "numbered")
-    kept = decide(numbered.select(F.col("row_number_").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("row_number_"))
-    return numbered.join(kept.hint("shuffle_hash"), "row_number_", "left_semi").select(*docs.columns)
+    # All columns of a document stay in one, so that no name can clash.
+    numbered = fs.written(ordered.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    kept = decide(numbered.select(F.col("row").alias("doc_id"), "doc.text")).where("kept").select(F.col("doc_id").alias("row"))
+    return numbered.join(kept.hint("shuffle_hash"), "row", "left_semi").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,16 +46,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as the target weights of their sources ask for."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies").distinct().hint("shuffle_hash")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"]))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    """The documents as often as the target weights of their sources ask for.
+
+    Copies are decided for a hash of id and text, so rows that share an id, or
+    have none, are told apart; rows that agree in both get equal copies.
+    """
+    key = F.xxhash64("doc_id", "text")
+    sizes = mixing.mix_sources(docs.select(key.alias("doc_id"), "source", "text"))
+    copies = sizes.groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    # All columns of a document stay in one, so that no name can clash.
+    taken = docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc")).join(copies.hint("shuffle_hash"), "key")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document in the mix, and the text they decode to."""
-    model = piece_model()
-    return pieces.decode_tokens(pieces.encode_texts(docs, model), model)
+    return pieces.encode_texts(docs, piece_model(), decode=True)
 
 
 STAGES = [
