@@ -9,7 +9,6 @@ job must write a table, train a model or check a round trip first.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -274,13 +273,14 @@ def build_vocabulary(spark: SparkSession, d: str, size: int = 50) -> DataFrame:
     return text.build_vocabulary(_training_tokens(spark, d), size)
 
 
-def _vocabulary_list(spark: SparkSession, d: str, size: int = 50) -> list[str]:
-    return [r.term for r in build_vocabulary(spark, d, size).collect()]
+def _tokens_and_vocabulary(spark: SparkSession, d: str, size: int = 50) -> tuple[DataFrame, list[str]]:
+    """The training tokens, parsed once and stored, and the vocabulary they give."""
+    tokens = fs.written(_training_tokens(spark, d).select("path", "message_id", "tokens"), "training-tokens")
+    return tokens, [r.term for r in text.build_vocabulary(tokens, size).collect()]
 
 
 def count_vectorize(spark: SparkSession, d: str) -> DataFrame:
-    tokens = _training_tokens(spark, d)
-    return text.term_counts(text.count_vectorize(tokens, _vocabulary_list(spark, d)))
+    return text.term_counts(text.count_vectorize(*_tokens_and_vocabulary(spark, d)))
 
 
 def term_document_frequency(spark: SparkSession, d: str) -> DataFrame:
@@ -297,7 +297,7 @@ def vocabulary_by_folder(spark: SparkSession, d: str) -> DataFrame:
 
 
 def empty_vector_messages(spark: SparkSession, d: str) -> DataFrame:
-    return text.empty_vector_documents(_training_tokens(spark, d), _vocabulary_list(spark, d))
+    return text.empty_vector_documents(*_tokens_and_vocabulary(spark, d))
 
 
 def fit_text_features(spark: SparkSession, d: str) -> DataFrame:
@@ -378,32 +378,22 @@ def score_holdout_mail(spark: SparkSession, d: str) -> DataFrame:
 
 
 def holdout_perplexity(spark: SparkSession, d: str) -> DataFrame:
-    return _perplexity(spark, trained_model(spark, d), _holdout_docs(spark, d))
+    row = training.perplexity(trained_model(spark, d), _holdout_docs(spark, d))
+    return spark.createDataFrame([row], "documents long, tokens long, log_perplexity double")
 
 
-def _perplexity(spark: SparkSession, model: T.TopicModel, docs: DataFrame) -> DataFrame:
-    vectors = training.vectors_for(model, docs)
-    counted = vectors.select(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x).alias("n"))
-    row = counted.agg(F.count(F.lit(1)).alias("documents"), F.sum("n").alias("tokens")).first()
-    lp = T.log_perplexity(model, vectors)
-    return spark.createDataFrame(
-        [(int(row.documents), int(row.tokens or 0), lp)], "documents long, tokens long, log_perplexity double"
-    )
+def choose_topic_count(spark: SparkSession, d: str, ks: tuple[int, ...] = training.TOPIC_COUNTS) -> DataFrame:
+    return training.compare_topic_counts(tables.documents(spark, d), _holdout_docs(spark, d), ks)[0]
 
 
-def choose_topic_count(spark: SparkSession, d: str, ks: tuple[int, ...] = (5, 10, 20, 40)) -> DataFrame:
-    # Both trees are parsed once; every fit reads the stored texts.
-    train = fs.written(tables.documents(spark, d).select("path", "text"), "training-texts")
-    held = fs.written(_holdout_docs(spark, d).select("path", "text"), "holdout-texts")
-    rows = []
-    for k in ks:
-        model, _ = training.train_topic_model(train, settings={"k": k})
-        r = _perplexity(spark, model, held).first()
-        rows.append((k, r.tokens, r.log_perplexity))
-    best = min(rows, key=lambda r: (r[2], r[0]))[0]
-    return spark.createDataFrame(
-        [(k, t, lp, k == best) for k, t, lp in rows], "k int, tokens long, log_perplexity double, best boolean"
-    )
+def tune_topic_model(spark: SparkSession, d: str, ks: tuple[int, ...] = training.TOPIC_COUNTS) -> DataFrame:
+    """Keep the model whose number of topics explains the held-out mail best."""
+    return training.tune_topic_model(tables.documents(spark, d), _holdout_docs(spark, d), fs.work_dir(spark, "tuned-model"), fs.work_dir(spark, "comparison"), ks)
+
+
+def topic_report(spark: SparkSession, d: str) -> DataFrame:
+    """The trained model's topics, described by the training mail."""
+    return training.describe_model(trained_model(spark, d), tables.documents(spark, d))
 
 
 def _training_mixtures(spark: SparkSession, d: str, keep: tuple[str, ...] = ()) -> DataFrame:

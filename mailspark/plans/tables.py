@@ -14,21 +14,32 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def file_listing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A tree's listing, with its rows on all cores.
+
+    A small archive may lie in one Parquet row group, which one task would
+    read and parse.  Its rows are dealt out; larger ones stay where they are.
+    """
+    rows = table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def training_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "mail_files")
+    return file_listing(spark, data_dir, "mail_files")
 
 
 def holdout_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "holdout_files")
+    return file_listing(spark, data_dir, "holdout_files")
 
 
 def current_tree(spark: SparkSession, data_dir: str, name: str = "mail_files") -> DataFrame:
-    return current_versions(table(spark, data_dir, name))
+    return current_versions(file_listing(spark, data_dir, name))
 
 
 def emails(spark: SparkSession, data_dir: str, name: str = "mail_files", keep: tuple[str, ...] = ()) -> DataFrame:
     """The ingested emails of a listing: current versions, skip rules, parsed."""
-    return emails_from_listing(table(spark, data_dir, name), keep=keep)
+    return emails_from_listing(file_listing(spark, data_dir, name), keep=keep)
 
 
 def parsed_emails(spark: SparkSession, data_dir: str, name: str = "mail_files", keep: tuple[str, ...] = ()) -> DataFrame:

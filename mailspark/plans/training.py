@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailspark.functions.stopwords import ENGLISH_STOP_WORDS
 from mailspark.operators import topics as T
 from mailspark.operators.text import TextFeatures, build_vocabulary, count_vectorize, remove_stop_words, tokenize
+from mailspark.operators.topic_report import report_topics
+from mailspark.sources import fs
 from mailspark.sources.models import UnusableModelError, load_topic_model, save_topic_model
 
+TOPIC_COUNTS = (5, 10, 20, 40)
+
 
 def fit_topic_model(
     docs: DataFrame,
@@ -96,3 +102,60 @@ def load_model_for_scoring(spark: SparkSession, model_path: str) -> T.TopicModel
     if not model.vocabulary:
         raise UnusableModelError("model has no vocabulary")
     return model
+
+
+def perplexity(model: T.TopicModel, docs: DataFrame) -> tuple[int, int, float]:
+    """How many documents and tokens there are, and the model's log-perplexity on them."""
+    vectors = vectors_for(model, docs)
+    counted = vectors.select(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x).alias("n"))
+    row = counted.agg(F.count(F.lit(1)).alias("documents"), F.sum("n").alias("tokens")).first()
+    return int(row.documents), int(row.tokens or 0), T.log_perplexity(model, vectors)
+
+
+def compare_topic_counts(docs: DataFrame, held_out: DataFrame, ks: Sequence[int] = TOPIC_COUNTS) -> tuple[DataFrame, T.TopicModel]:
+    """Fit a model for each number of topics and compare them on held-out documents.
+
+    Returns ``k, tokens, log_perplexity, best`` and the model with the least
+    log-perplexity, of equals the one with fewer topics.  Held-out documents
+    take no part in vocabulary or training.
+    """
+    if not ks:
+        raise ValueError("no number of topics to compare")
+    # Both sets are parsed once; every fit reads the stored texts.
+    train, held = fs.written(docs.select("path", "text"), "training-texts"), fs.written(held_out.select("path", "text"), "holdout-texts")
+    rows, best = [], None
+    for k in sorted(set(ks)):
+        model, _ = train_topic_model(train, settings={"k": k})
+        _, tokens, value = perplexity(model, held)
+        rows.append((k, tokens, value))
+        if best is None or value < best[0]:
+            best = value, model
+    kept = best[1]
+    rows = [(*row, row[0] == kept.k) for row in rows]
+    return docs.sparkSession.createDataFrame(rows, "k int, tokens long, log_perplexity double, best boolean"), kept
+
+
+def tune_topic_model(docs: DataFrame, held_out: DataFrame, model_path: str, comparison_path: str, ks: Sequence[int] = TOPIC_COUNTS) -> DataFrame:
+    """Choose the number of topics on held-out documents and save that model.
+
+    The comparison of all candidates is written as a table, the best model with
+    its vocabulary, stop list, number of topics and prior.  Either location
+    must be new.  Returns ``k, doc_concentration`` with the model's topic words.
+    """
+    spark = docs.sparkSession
+    for path in (model_path, comparison_path):
+        if fs.exists(spark, path):
+            raise FileExistsError(path)
+    comparison, model = compare_topic_counts(docs, held_out, ks)
+    comparison.coalesce(1).write.parquet(comparison_path)
+    save_topic_model(model, model_path)
+    prior = F.lit(float(model.settings["doc_concentration"])).alias("doc_concentration")
+    return topic_words(model, 20).select(F.lit(model.k).alias("k"), prior, "topic", "rank", "term", "weight")
+
+
+def describe_model(model: T.TopicModel, docs: DataFrame) -> DataFrame:
+    """A reader's report of a model's topics over ``path, message_id, text`` documents."""
+    scored = T.mixtures(model, model.features.transform(docs.select("path", "message_id", "text")))
+    # Counts, examples and coherence each read the scored documents.
+    scored = fs.written(scored.select("path", "message_id", "tokens", "mixture"), "scored-documents")
+    return report_topics(scored, topic_words(model, 20))

@@ -31,19 +31,25 @@ def version_order() -> Column:
     return F.struct("modified", "length", "content")
 
 
-# Bits of the map of repeated paths: two megabytes, whatever the archive's size.
-REPEAT_MAP_BITS = 1 << 24
-_BITMAP_BITS = 8 * 4096
-
-
-def _repeat_bit() -> Column:
-    return F.pmod(F.xxhash64("path"), F.lit(REPEAT_MAP_BITS)) + 1
-
-
-def _repeat_map(listing: DataFrame) -> DataFrame:
-    """``bucket, bits``: a bitmap in which every path listed more than once has its hash bit set."""
-    repeated = listing.groupBy("path").count().where(F.col("count") > 1).select(_repeat_bit().alias("bit"))
-    return repeated.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+# Bits of the map of repeated paths for each of them, and the most bits: 256 megabytes.
+_BITS_PER_PATH, _MAX_BITS = 16, 1 << 31
+# Bits that one row of the map holds.
+_ROW_BITS = 8 * 4096
+
+
+def _marked(listing: DataFrame) -> DataFrame:
+    """Add ``marked``: false only if the row's path is listed just once."""
+    repeated = listing.groupBy("path").count().where(F.col("count") > 1)
+    wanted = F.greatest(F.count(F.lit(1)) * _BITS_PER_PATH, F.lit(_ROW_BITS))
+    bits = repeated.agg(F.least(wanted, F.lit(_MAX_BITS)).alias("bits")).scalar()
+    place = F.pmod(F.xxhash64("path"), bits) + 1
+    rows = repeated.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("map_row"))
+    rows = rows.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("map_bits"))
+    at = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.substring("map_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    placed = listing.withColumn("place", place).withColumn("map_row", F.bitmap_bucket_number("place"))
+    marked = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return placed.join(F.broadcast(rows), "map_row", "left").withColumn("marked", marked).drop("place", "map_row", "map_bits")
 
 
 def current_versions(listing: DataFrame, with_listings: bool = False) -> DataFrame:
@@ -51,19 +57,12 @@ def current_versions(listing: DataFrame, with_listings: bool = False) -> DataFra
 
     Most paths are listed once, and their bytes should not cross the network
     just to find that out.  Listings are counted per path from the ``path``
-    column alone, and the repeated ones mark their hash in a bitmap of fixed
-    size that every task gets.  Rows without a mark pass straight through; the
-    others are reduced on ``path``.  A single-listed path that shares a mark
-    only costs its own way through that reduction.
+    column alone, and the repeated ones mark their hash in a bitmap that every
+    task gets; it grows with their number, so few others share a mark.  Rows
+    without a mark pass straight through; the others are reduced on ``path``.
     """
-    bits = F.broadcast(_repeat_map(listing))
-    position = F.bitmap_bit_position(_repeat_bit())
-    byte = F.conv(F.hex(F.substring("bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = listing.join(bits, F.bitmap_bucket_number(_repeat_bit()) == F.col("bucket"), "left").withColumn(
-        "marked", F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
-    )
-    columns = ["path", "modified", "length", "content"]
-    single = marked.where(~F.col("marked")).select(*columns, F.lit(1).cast("long").alias("listings"))
+    marked = _marked(listing.select("path", "modified", "length", "content"))
+    single = marked.where(~F.col("marked")).select("path", "modified", "length", "content", F.lit(1).cast("long").alias("listings"))
     versions = marked.where("marked").groupBy("path").agg(F.max(version_order()).alias("v"), F.count(F.lit(1)).alias("listings"))
     out = single.unionByName(versions.select("path", "v.modified", "v.length", "v.content", "listings"))
     return out if with_listings else out.drop("listings")
