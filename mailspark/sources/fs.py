@@ -36,6 +36,36 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if it doesn't exist."""
+    fs, p = _fs_path(spark, folder)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's text."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all; it must be new."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    staging = staging_path(path)
+    fs, p = _fs_path(spark, staging)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    rename(spark, staging, path)
+
+
 def staging_path(path: str) -> str:
     """A fresh sibling location for writing ``path`` before it is committed."""
     parent, _, name = path.rstrip("/").rpartition("/")

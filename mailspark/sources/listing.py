@@ -31,25 +31,29 @@ def version_order() -> Column:
     return F.struct("modified", "length", "content")
 
 
-# Bits of the map of repeated paths for each of them, and the most bits: 256 megabytes.
+# Bits of a map of paths for each of them, and the most bits: 256 megabytes.
 _BITS_PER_PATH, _MAX_BITS = 16, 1 << 31
 # Bits that one row of the map holds.
 _ROW_BITS = 8 * 4096
 
 
-def _marked(listing: DataFrame) -> DataFrame:
-    """Add ``marked``: false only if the row's path is listed just once."""
-    repeated = listing.groupBy("path").count().where(F.col("count") > 1)
+def marked_paths(rows: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add ``marked`` to ``rows``: true for every ``path`` in ``paths``, and for few others.
+
+    The given paths, each once, mark their hash in a bitmap that every task
+    gets.  It grows with their number, so that few other rows share a mark,
+    and no row has to be shuffled.
+    """
     wanted = F.greatest(F.count(F.lit(1)) * _BITS_PER_PATH, F.lit(_ROW_BITS))
-    bits = repeated.agg(F.least(wanted, F.lit(_MAX_BITS)).alias("bits")).scalar()
+    bits = paths.agg(F.least(wanted, F.lit(_MAX_BITS)).alias("bits")).scalar()
     place = F.pmod(F.xxhash64("path"), bits) + 1
-    rows = repeated.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("map_row"))
-    rows = rows.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("map_bits"))
+    bitmap = paths.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("map_row"))
+    bitmap = bitmap.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("map_bits"))
     at = F.bitmap_bit_position("place")
     byte = F.conv(F.hex(F.substring("map_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    placed = listing.withColumn("place", place).withColumn("map_row", F.bitmap_bucket_number("place"))
+    placed = rows.withColumn("place", place).withColumn("map_row", F.bitmap_bucket_number("place"))
     marked = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
-    return placed.join(F.broadcast(rows), "map_row", "left").withColumn("marked", marked).drop("place", "map_row", "map_bits")
+    return placed.join(F.broadcast(bitmap), "map_row", "left").withColumn("marked", marked).drop("place", "map_row", "map_bits")
 
 
 def current_versions(listing: DataFrame, with_listings: bool = False) -> DataFrame:
@@ -57,11 +61,11 @@ def current_versions(listing: DataFrame, with_listings: bool = False) -> DataFra
 
     Most paths are listed once, and their bytes should not cross the network
     just to find that out.  Listings are counted per path from the ``path``
-    column alone, and the repeated ones mark their hash in a bitmap that every
-    task gets; it grows with their number, so few others share a mark.  Rows
-    without a mark pass straight through; the others are reduced on ``path``.
+    column alone, and the repeated ones are marked.  Rows without a mark pass
+    straight through; the others are reduced on ``path``.
     """
-    marked = _marked(listing.select("path", "modified", "length", "content"))
+    repeated = listing.groupBy("path").count().where(F.col("count") > 1).select("path")
+    marked = marked_paths(listing.select("path", "modified", "length", "content"), repeated)
     single = marked.where(~F.col("marked")).select("path", "modified", "length", "content", F.lit(1).cast("long").alias("listings"))
     versions = marked.where("marked").groupBy("path").agg(F.max(version_order()).alias("v"), F.count(F.lit(1)).alias("listings"))
     out = single.unionByName(versions.select("path", "v.modified", "v.length", "v.content", "listings"))
