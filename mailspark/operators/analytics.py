@@ -176,32 +176,35 @@ def busiest_days_per_mailbox(dated: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("user_name", "rank", "day", "messages")
 
 
-def header_name_inventory(headers: DataFrame) -> DataFrame:
-    """``name, files, occurrences, repeated`` over ``path, name`` header rows."""
-    per_path = headers.groupBy("path", F.lower("name").alias("name")).agg(F.count(F.lit(1)).alias("n"))
-    return per_path.groupBy("name").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("n").cast("long").alias("occurrences"),
-        F.count(F.when(F.col("n") > 1, 1)).alias("repeated"),
-    )
+def header_name_inventory(messages: DataFrame) -> DataFrame:
+    """``name, files, occurrences, repeated`` over the array ``names`` of each message's header names.
+
+    Repeats are counted inside each message, so only sums per name are shuffled.
+    """
+    names = messages.select(F.transform("names", lambda n: F.lower(n)).alias("names"))
+    one = names.select("names", F.explode(F.array_distinct("names")).alias("name"))
+    counted = one.select("name", F.size(F.filter("names", lambda x: x == F.col("name"))).alias("n"))
+    return counted.groupBy("name").agg(F.count(F.lit(1)).alias("files"), F.sum("n").cast("long").alias("occurrences"), F.count_if(F.col("n") > 1).alias("repeated"))
 
 
 def changed_since_prior(current: DataFrame, prior: DataFrame) -> DataFrame:
-    """``path, status, changed_columns`` comparing two emails tables path by path."""
+    """``path, status, changed_columns`` comparing two emails tables path by path.
+
+    Only a 64-bit hash of every column crosses the network, not the mail.
+    """
     compared = [c for c in EMAIL_COLUMNS if c != "path"]
-    cur = current.select("path", *[F.col(c).alias("c_" + c) for c in compared], F.lit(True).alias("_in_cur"))
-    pri = prior.select("path", *[F.col(c).alias("p_" + c) for c in compared], F.lit(True).alias("_in_pri"))
+    # The column's nullness is hashed too: a missing header differs from an empty one.
+    hashes = F.array(*(F.xxhash64(F.col(c).isNull(), c) for c in compared))
+    cur, pri = (t.select("path", hashes.alias(name)) for t, name in ((current, "now"), (prior, "before")))
     j = cur.join(pri, "path", "full_outer")
-    diffs = F.filter(
-        F.array(*[F.when(~F.col("c_" + c).eqNullSafe(F.col("p_" + c)), F.lit(c)) for c in compared]),
-        lambda x: x.isNotNull(),
-    )
-    both = F.col("_in_cur").isNotNull() & F.col("_in_pri").isNotNull()
-    changed = F.when(both, diffs).otherwise(F.array().cast("array<string>"))
+    named = F.array(*map(F.lit, compared))
+    changed = F.filter(named, lambda c, i: F.get("now", i) != F.get("before", i))
+    both = F.col("now").isNotNull() & F.col("before").isNotNull()
+    changed = F.when(both, changed).otherwise(F.array().cast("array<string>"))
     status = (
-        F.when(F.col("_in_pri").isNull(), F.lit("new"))
-        .when(F.col("_in_cur").isNull(), F.lit("deleted"))
-        .when(F.size(diffs) > 0, F.lit("changed"))
+        F.when(F.col("before").isNull(), F.lit("new"))
+        .when(F.col("now").isNull(), F.lit("deleted"))
+        .when(F.size(changed) > 0, F.lit("changed"))
         .otherwise(F.lit("same"))
     )
     return j.select("path", status.alias("status"), changed.alias("changed_columns"))
@@ -225,20 +228,15 @@ def line_endings(raw: Column) -> Column:
 def validate_mail_files(listing: DataFrame, root: str | None = None) -> DataFrame:
     """Per listed path: repeats, skip reason, encoding, line endings and missing headers.
 
-    One aggregation on ``path`` gives the listing counts and the current
-    version; everything else is a projection of that version.
+    Everything is a projection of each path's current version and the counts
+    that come with it.
     """
     from mailspark.functions.headers import header_array
     from mailspark.functions.text import decode_utf8
     from mailspark.operators.mail import _split_columns
-    from mailspark.sources.listing import version_order
+    from mailspark.sources.listing import current_versions
 
-    per_path = listing.groupBy("path").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.countDistinct(F.col("modified"), F.sha2(F.col("content"), 256)).alias("versions"),
-        F.max(version_order()).alias("v"),
-    )
-    cur = per_path.select("path", "listings", "versions", "v.length", "v.content")
+    cur = current_versions(listing, with_listings=True, with_versions=True)
     raw = decode_utf8(F.col("content"))
     text = normalize_line_endings(raw)
     parts = _split_columns(text)

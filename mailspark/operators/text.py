@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from mailspark.functions.stopwords import ENGLISH_STOP_WORDS
 from mailspark.functions.text import normalize_word
 from mailspark.functions.text import tokenize as tokenize_expr
+from mailspark.sources import fs
 
 DEFAULT_VOCAB_SIZE = 50
 
@@ -118,6 +119,30 @@ def build_vocabulary(docs: DataFrame, size: int = DEFAULT_VOCAB_SIZE, tokens_col
     return top.select(rank.cast("int").alias("term_id"), "term", "term_count")
 
 
+def vocabulary_phrases(docs: DataFrame, size: int = 50, stop_words: Iterable[str] | None = None, tokens_col: str = "tokens") -> DataFrame:
+    """``rank, first, second, occurrences, score``: neighbouring words that belong together.
+
+    The score is the log-likelihood ratio of a pair's two-by-two table against
+    independence, for pairs that occur more often than chance gives.  Stop
+    words make no pair and part the words around them.
+    """
+    dropped = F.array(*(F.lit(w.lower()) for w in sorted(ENGLISH_STOP_WORDS if stop_words is None else stop_words))).cast("array<string>")
+    pairs = F.arrays_zip(F.col(tokens_col).alias("first"), F.slice(tokens_col, 2, 1 << 30).alias("second"))
+    counts = docs.select(F.explode(pairs).alias("p")).where("p.second is not null").groupBy("p.first", "p.second").agg(F.count(F.lit(1)).alias("k"))
+    # Distinct pairs are far fewer than words, so stop words are looked up last.
+    counts = counts.where(~F.array_contains(dropped, F.lower("first")) & ~F.array_contains(dropped, F.lower("second")))
+    counts = fs.written(counts, "word-pairs")
+    total = F.lit(counts.agg(F.coalesce(F.sum("k"), F.lit(0))).first()[0]).cast("double")
+    rows, columns = (counts.groupBy(c).agg(F.sum("k").alias(n)) for c, n in (("first", "r"), ("second", "c")))
+    k, r, c = F.col("k"), F.col("r"), F.col("c")
+    cells = [(k, r, c), (r - k, r, total - c), (c - k, total - r, c), (total - r - c + k, total - r, total - c)]
+    score = sum((F.when(o > 0, o * F.log(o * total / (a * b))).otherwise(0.0) for o, a, b in cells), F.lit(0.0)) * 2
+    scored = counts.join(rows, "first").join(columns, "second").where(k * total > r * c).withColumn("score", F.round(score, 3))
+    best = scored.orderBy(F.desc("score"), "first", "second").limit(size)
+    rank = F.row_number().over(Window.orderBy(F.desc("score"), "first", "second")) - 1
+    return best.select(rank.cast("int").alias("rank"), "first", "second", k.alias("occurrences"), "score")
+
+
 def top_terms_per_group(
     docs: DataFrame, group_col: str, n: int = 10, tokens_col: str = "tokens"
 ) -> DataFrame:

@@ -32,7 +32,7 @@ REPLY_PREFIX = r"(?i)^\s*re\s*:"
 
 _PEOPLE = ["thread", "asker", "answerer"]
 # At one instant requests come first, so an answer is always later than its question.
-_ORDER = [*_PEOPLE, "at", "is_offer", "msg"]
+_ORDER = [*_PEOPLE, "at", "is_offer"]
 _FOUND = "msg string, asker string, parent_at long, parent_path string, parent_message_id string"
 
 
@@ -64,46 +64,27 @@ def _take_last_offer(carried: dict[int, dict]):
     return run
 
 
-def reply_links(dated: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per message with the message it answers, if any.
+def _answered(msgs: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``msg`` and ``p``: the message that each one with ``answers`` set answers, if any.
 
-    Columns ``path, message_id, thread, sender, sent_at, is_reply, parent_path,
-    parent_message_id, parent_sender, parent_sent_at``.  ``dated`` holds parsed
-    emails with ``sent_at``.  Copies of one message (same Message-ID, or same
-    path when it has none) count once, at their earliest sending time.
-    Messages without a subject or a sending time cannot be placed and are left
-    out; a forwarded message answers nothing.
+    ``p`` has the parent's ``at, path, message_id, asker``.
     """
-    spark = dated.sparkSession
-    msgs = (
-        dated.select(
-            message_identity().alias("msg"),
-            "sent_at",
-            "path",
-            "message_id",
-            thread_key(F.col("subject")).alias("thread"),
-            F.coalesce(F.col("subject").rlike(REPLY_PREFIX), F.lit(False)).alias("is_reply"),
-            sender().alias("sender"),
-            recipients(F.col("to_addr"), F.col("cc"), F.col("bcc")).alias("recipients"),
-        )
-        .where(F.col("thread").isNotNull() & F.col("sent_at").isNotNull())
-        .groupBy("msg")
-        .agg(F.min(F.struct("sent_at", "path", "message_id", "thread", "is_reply", "sender", "recipients")).alias("m"))
-        .select("msg", "m.*")
-    )
-    msgs = fs.written(msgs, "messages")
+    spark = msgs.sparkSession
     person = msgs.where("sender is not null").withColumn("person", F.explode("recipients"))
     same = ["thread", F.unix_micros("sent_at").alias("at"), "msg", "path", "message_id"]
     offers = person.select(F.col("sender").alias("asker"), F.col("person").alias("answerer"), F.lit(True).alias("is_offer"), *same)
-    requests = person.where("is_reply").select(F.col("person").alias("asker"), F.col("sender").alias("answerer"), F.lit(False).alias("is_offer"), *same)
+    requests = person.where("answers").select(F.col("person").alias("asker"), F.col("sender").alias("answerer"), F.lit(False).alias("is_offer"), *same)
 
     n = partitions or spark.sparkContext.defaultParallelism
     fs.ensure_checkpoint_dir(spark)
-    ordered = offers.unionByName(requests).repartitionByRange(n, *_ORDER).sortWithinPartitions(*_ORDER).checkpoint(eager=True)
+    # Of offers made at one instant, that with the smallest path comes last and is taken.
+    order = [*_ORDER, F.desc("path")]
+    ordered = offers.unionByName(requests).repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     lasts = (
-        ordered.where("is_offer")
-        .groupBy(F.spark_partition_id().alias("pid"))
-        .agg(F.max(F.struct(*_ORDER, "path", "message_id")).alias("last"))
+        ordered.withColumns({"pid": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+        .where("is_offer")
+        .groupBy("pid")
+        .agg(F.max_by(F.struct(*_ORDER, "msg", "path", "message_id"), "place").alias("last"))
         .collect()
     )
     last_by_pid = {r["pid"]: r["last"].asDict() for r in lasts}
@@ -112,21 +93,85 @@ def reply_links(dated: DataFrame, partitions: int | None = None) -> DataFrame:
         carried[pid] = last
         last = last_by_pid.get(pid, last)
     found = ordered.mapInPandas(_take_last_offer(carried), _FOUND)
-    latest = found.groupBy("msg").agg(F.max(F.struct("parent_at", "parent_path", "parent_message_id", "asker")).alias("p"))
-    return msgs.join(latest, "msg", "left").select(
+    nearest = F.struct((-F.col("parent_at")).alias("before"), F.col("parent_path").alias("path"), F.col("parent_message_id").alias("message_id"), "asker")
+    return found.groupBy("msg").agg(F.min(nearest).alias("p"))
+
+
+def _placed_messages(dated: DataFrame) -> DataFrame:
+    """What links a message to others: ``msg``, its copies' common identity, thread and people."""
+    return dated.select(
+        message_identity().alias("msg"),
+        "sent_at",
+        "path",
+        "message_id",
+        thread_key(F.col("subject")).alias("thread"),
+        F.coalesce(F.col("subject").rlike(REPLY_PREFIX), F.lit(False)).alias("is_reply"),
+        sender().alias("sender"),
+        recipients(F.col("to_addr"), F.col("cc"), F.col("bcc")).alias("recipients"),
+    )
+
+
+def reply_links(dated: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per message with the message it answers, if any.
+
+    Columns ``path, message_id, thread, sender, sent_at, is_reply, parent_path,
+    parent_message_id, parent_sender, parent_sent_at``.  ``dated`` holds parsed
+    emails with ``sent_at``.  Copies of one message (same Message-ID, or same
+    path when it has none) count once, at their earliest sending time.
+    Messages without a subject or a sending time cannot be placed and are left
+    out; a forwarded message answers nothing.
+    """
+    msgs = _placed_messages(dated).where(F.col("thread").isNotNull() & F.col("sent_at").isNotNull())
+    msgs = msgs.groupBy("msg").agg(F.min(F.struct("sent_at", "path", "message_id", "thread", "is_reply", "sender", "recipients")).alias("m")).select("msg", "m.*")
+    msgs = fs.written(msgs.withColumn("answers", F.col("is_reply")), "messages")
+    return msgs.join(_answered(msgs, partitions), "msg", "left").select(
         "path",
         "message_id",
         "thread",
         "sender",
         "sent_at",
         "is_reply",
-        "p.parent_path",
-        "p.parent_message_id",
+        F.col("p.path").alias("parent_path"),
+        F.col("p.message_id").alias("parent_message_id"),
         F.col("p.asker").alias("parent_sender"),
-        F.timestamp_micros("p.parent_at").alias("parent_sent_at"),
+        F.timestamp_micros(-F.col("p.before")).alias("parent_sent_at"),
     )
 
 
+def follow_to_roots(links: DataFrame) -> DataFrame:
+    """``path, parent_path, root_path, depth`` for links from children to their parents.
+
+    Every round a message takes over how far the message it points to has
+    come, so chains of any length end in about log2(length) rounds.  Messages
+    that have reached their root leave the rounds.
+    """
+    top = F.col("parent_path").isNull()
+    state = links.select("path", "parent_path", F.when(top, F.col("path")).otherwise(F.col("parent_path")).alias("root_path"), F.when(top, 0).otherwise(1).alias("depth"), top.alias("done"))
+    state = fs.written(state, "tree-links")
+    while state.where("not done").limit(1).count():
+        ahead = state.select(F.col("path").alias("root_path"), F.col("root_path").alias("further"), F.col("depth").alias("more"), F.col("done").alias("ends"))
+        moved = state.where("not done").join(ahead, "root_path").select("path", "parent_path", F.col("further").alias("root_path"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done"))
+        state = fs.written(state.where("done").unionByName(moved), "tree-links")
+    return state.drop("done")
+
+
+def conversation_trees(dated: DataFrame) -> DataFrame:
+    """``path, parent_path, root_path, depth, tree_messages``: every message's place in its conversation.
+
+    A message's parent is the latest earlier one under the same subject that
+    one of its recipients sent to its sender, of several the one with the
+    smallest path; no ``Re:`` is needed.  Copies of one message count once,
+    under their smallest path.  A message without sender, time or subject
+    stands alone.
+    """
+    msgs = _placed_messages(dated).groupBy("msg").agg(F.min_by(F.struct("path", "message_id", "thread", "sent_at", "sender", "recipients"), "path").alias("m")).select("msg", "m.*")
+    msgs = fs.written(msgs.withColumn("answers", F.lit(True)), "messages")
+    links = _answered(msgs.where("thread is not null and sent_at is not null"))
+    trees = follow_to_roots(msgs.join(links, "msg", "left").select("path", F.col("p.path").alias("parent_path")))
+    sizes = trees.groupBy("root_path").agg(F.count(F.lit(1)).alias("tree_messages"))
+    return trees.join(sizes, "root_path").select("path", "parent_path", "root_path", "depth", "tree_messages")
+
+
 def reply_times(links: DataFrame) -> DataFrame:
     """``sender, answers, median_hours``: how quickly each person answers others' mail."""
     answers = links.where("parent_path is not null and sender <> parent_sender")

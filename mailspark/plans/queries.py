@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mailspark.functions.addresses import normalize_address
 from mailspark.functions.dates import parse_mail_date, utc_month
+from mailspark.functions.headers import header_array
 from mailspark.functions.text import decode_utf8, normalize_line_endings
 from mailspark.operators import analytics, duplicates, graph, mail, neighbors, sketches, stored_models, text, threads
 from mailspark.operators import topics as T
@@ -110,14 +111,13 @@ def write_emails_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     emails = tables.emails(spark, d)
     base = fs.work_dir(spark, "emails-export")
     emails_io.write_emails(emails, f"{base}/parquet", "parquet")
-    emails_io.write_emails(emails, f"{base}/json", "json")
-    back_parquet = emails_io.read_emails(spark, f"{base}/parquet", "parquet")
-    back_json = emails_io.read_emails(spark, f"{base}/json", "json")
     stored = emails_io.read_emails(spark, f"{base}/parquet", "parquet")
-    for name, back in (("parquet", back_parquet), ("json", back_json)):
-        if emails_io.table_differences(stored if name == "json" else emails, back).limit(1).count():
-            raise AssertionError(f"{name} read-back differs from the written emails table")
-    return back_parquet
+    emails_io.write_emails(stored, f"{base}/json", "json")
+    for name, wanted, back in (("parquet", emails, stored), ("json", stored, emails_io.read_emails(spark, f"{base}/json", "json"))):
+        wrong = emails_io.table_differences(wanted, back).select("path").take(3)
+        if wrong:
+            raise AssertionError(f"{name} read back differs from the emails table, for example {[r.path for r in wrong]}")
+    return stored
 
 
 def upsert_emails(spark: SparkSession, d: str) -> DataFrame:
@@ -141,7 +141,8 @@ def exact_duplicate_files(spark: SparkSession, d: str) -> DataFrame:
 
 
 def header_name_inventory(spark: SparkSession, d: str) -> DataFrame:
-    return analytics.header_name_inventory(extract_headers(spark, d))
+    split = mail.split_header_body(_decoded_tree(spark, d))
+    return analytics.header_name_inventory(split.select(F.transform(header_array(F.col("header_block")), lambda h: h["name"]).alias("names")))
 
 
 def mailbox_folder_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -218,6 +219,11 @@ def thread_reconstruction(spark: SparkSession, d: str) -> DataFrame:
     return threads.reply_links(_correspondence(spark, d))
 
 
+def conversation_trees(spark: SparkSession, d: str) -> DataFrame:
+    """Every message's place in its conversation, over the training and the discussion tree."""
+    return threads.conversation_trees(_correspondence(spark, d))
+
+
 def reply_times(spark: SparkSession, d: str) -> DataFrame:
     """How many messages each person answered, and their median time to answer."""
     return threads.reply_times(thread_reconstruction(spark, d))
@@ -292,6 +298,11 @@ def message_keywords(spark: SparkSession, d: str) -> DataFrame:
     return text.document_keywords(_training_tokens(spark, d))
 
 
+def vocabulary_phrases(spark: SparkSession, d: str) -> DataFrame:
+    """The 50 pairs of neighbouring words that most surely belong together."""
+    return text.vocabulary_phrases(tokenize_bodies(spark, d))
+
+
 def vocabulary_by_folder(spark: SparkSession, d: str) -> DataFrame:
     return text.top_terms_per_group(_training_tokens(spark, d, keep=("folder",)), "folder", 10)
 

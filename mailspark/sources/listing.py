@@ -56,20 +56,22 @@ def marked_paths(rows: DataFrame, paths: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(bitmap), "map_row", "left").withColumn("marked", marked).drop("place", "map_row", "map_bits")
 
 
-def current_versions(listing: DataFrame, with_listings: bool = False) -> DataFrame:
+def current_versions(listing: DataFrame, with_listings: bool = False, with_versions: bool = False) -> DataFrame:
     """One row per distinct path: its current version.
 
     Most paths are listed once, and their bytes should not cross the network
     just to find that out.  Listings are counted per path from the ``path``
     column alone, and the repeated ones are marked.  Rows without a mark pass
-    straight through; the others are reduced on ``path``.
+    straight through; the others are reduced on ``path``.  ``listings`` counts
+    a path's rows, ``versions`` its different times and contents.
     """
     repeated = listing.groupBy("path").count().where(F.col("count") > 1).select("path")
     marked = marked_paths(listing.select("path", "modified", "length", "content"), repeated)
-    single = marked.where(~F.col("marked")).select("path", "modified", "length", "content", F.lit(1).cast("long").alias("listings"))
-    versions = marked.where("marked").groupBy("path").agg(F.max(version_order()).alias("v"), F.count(F.lit(1)).alias("listings"))
-    out = single.unionByName(versions.select("path", "v.modified", "v.length", "v.content", "listings"))
-    return out if with_listings else out.drop("listings")
+    extra = ["listings"] * with_listings + ["versions"] * with_versions
+    single = marked.where(~F.col("marked")).select("path", "modified", "length", "content", *(F.lit(1).cast("long").alias(c) for c in extra))
+    counts = {"listings": F.count(F.lit(1)), "versions": F.size(F.collect_set(F.struct("modified", F.sha2("content", 256)))).cast("long")}
+    versions = marked.where("marked").groupBy("path").agg(F.max(version_order()).alias("v"), *(counts[c].alias(c) for c in extra))
+    return single.unionByName(versions.select("path", "v.modified", "v.length", "v.content", *extra))
 
 
 def relative_path(path: Column, root: str | None = None) -> Column:
