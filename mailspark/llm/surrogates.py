@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from mailspark.functions.stopwords import ENGLISH_STOP_WORDS
 from mailspark.sources import fs
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 # Kinds of personal data besides names, tried in this order at each place.
 PATTERNS = {
+    "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "long ip": r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.[0-9])",
     "international phone": r"(?<![\w+])(?:\+|00(?=[1-9]))[0-9](?:[ ()./-]{0,3}[0-9]){7,14}(?![0-9])",
@@ -45,23 +48,27 @@ TITLES = (
 # Common first names, by gender.
 GIVEN_NAMES = {
     "m": (
-        "Aaron Adam Adrian Ahmed Alan Albert Alejandro Alex Alexander Ali Andreas Andrew Anthony Antonio Arthur Benjamin Bernard Bernd Bill Bob Brian Bruce Bruno "
-        "Carl Carlos Charles Chris Christian Christopher Claude Daniel David Dennis Diego Dieter Donald Douglas Edward Eric Ernst Fernando Francisco François Frank Franz Fred "
+        "Aaron Adam Adrian Ahmed Alan Albert Alejandro Alexander Ali Andreas Andrew Anthony Antonio Arthur Benjamin Bernard Bernd Bill Bob Brian Bruce Bruno "
+        "Carl Carlos Charles Christian Christopher Claude Daniel David Dennis Diego Dieter Donald Douglas Edward Eric Ernst Fernando Francisco François Frank Franz Fred "
         "Friedrich Gary George Gerald Gerhard Greg Gregory Guillaume Günter Hans Harold Harry Heinrich Helmut Henri Henry Hugo Ian Ibrahim Jack Jacob Jacques James Jan Jason Javier "
-        "Jean Jeff Jeffrey Jerry Jim Joe Johann John Jonathan Jorge Joseph José Joshua Juan Jürgen Karl Keith Ken Kenneth Kevin Klaus Larry Lars Laurent Louis Luca Luis Manuel "
+        "Jeff Jeffrey Jerry Jim Joe Johann John Jonathan Jorge Joseph José Joshua Juan Jürgen Karl Keith Ken Kenneth Kevin Klaus Larry Lars Laurent Louis Luca Luis Manuel "
         "Marc Marco Mario Mark Markus Martin Matthew Michael Michel Miguel Mike Mohamed Mohammed Muhammad Nicolas Nicholas Nick Olivier Omar Oscar Otto Pablo Patrick Paul Pedro Peter "
         "Philip Philippe Pierre Rafael Ralph Raymond Richard Robert Roger Ronald Ryan Samuel Scott Sebastian Sergio Simon Stefan Stephen Steve Steven Thomas Tim Timothy Tom Tony "
         "Uwe Victor Vincent Walter Werner William Wolfgang Алексей Александр Андрей Антон Борис Владимир Дмитрий Иван Михаил Николай Олег Павел Сергей Γιώργος Γιάννης Δημήτρης Κώστας Νίκος Πέτρος"
     ).split(),
     "f": (
-        "Alice Amanda Amy Ana Andrea Angela Anita Ann Anna Anne Barbara Beatriz Betty Birgit Brigitte Camille Carla Carmen Carol Caroline Catherine Cécile Chantal Charlotte Christina "
+        "Alice Amanda Amy Ana Angela Anita Ann Anna Anne Barbara Beatriz Betty Birgit Brigitte Camille Carla Carmen Carol Caroline Catherine Cécile Chantal Charlotte Christina "
         "Christine Claire Claudia Cristina Cynthia Deborah Diana Diane Donna Dorothy Elena Elizabeth Emily Emma Erika Eva Fatima Françoise Gabriele Hannah Heather Heike Helen Helga "
-        "Ingrid Irene Isabel Isabelle Jane Janet Jennifer Jessica Joan Joanna Judith Julia Julie Karen Karin Katherine Kathleen Kelly Kim Laura Lauren Linda Lisa Lucía Lucy Margaret "
+        "Ingrid Irene Isabel Isabelle Jane Janet Jennifer Jessica Joan Joanna Judith Julia Julie Karen Karin Katherine Kathleen Laura Lauren Linda Lisa Lucía Lucy Margaret "
         "Maria María Marie Marta Martha Martina Mary Megan Melissa Michelle Monica Monika Monique Nadia Nancy Nathalie Nicole Olga Olivia Pamela Patricia Petra Rachel Rebecca Renate Rosa "
         "Ruth Sabine Samantha Sandra Sara Sarah Sharon Silvia Sofia Sophie Stephanie Susan Susanne Sylvie Teresa Theresa Ursula Valérie Vanessa Vera Victoria "
         "Анна Вера Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Άννα Ελένη Κατερίνα Μαρία Σοφία"
     ).split(),
+    # Borne by all; a stand-in fits any title.
+    "n": "Alex Andrea Chris Jean Kelly Kim Robin Sasha".split(),
 }
+# Words that follow a first name which is also a common word, as in "Bill To" or "Mark Your Calendar", without being a family name.
+NO_FAMILY_NAMES = sorted({*ENGLISH_STOP_WORDS, *"account address amount balance calendar copy cycle date details due id information name number paid payment period reference status total type".split()})
 # A word of a name, such as Smith, O'Brien or McDonald, and what may stand before a family name.
 _WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{Ll}\p{M}]+(?:\p{Lu}[\p{Ll}\p{M}]+)?"
 _EDGE, _END = r"(?<![\p{L}\p{M}\p{N}_])", r"(?![\p{L}\p{M}\p{N}_])"
@@ -73,13 +80,14 @@ def _any_of(words: list[str]) -> str:
     return "(?:" + "|".join(f"{a}(?:{'|'.join(w[1:] for w in words if w[0] == a)})" for a in sorted({w[0] for w in words})) + f"){_END}"
 
 
-_TITLE, _GIVEN = _any_of(TITLES), _any_of(GIVEN_NAMES["m"] + GIVEN_NAMES["f"])
-FULL_NAME = rf"{_EDGE}(?=\p{{Lu}})(?:(?:{_TITLE}\.?\s{{1,2}})++(?:{_GIVEN}[ -])*{_NAME}(?: {_NAME})?|(?:{_GIVEN}[ -])+{_NAME})"
+_TITLE, _GIVEN = _any_of(TITLES), _any_of([name for names in GIVEN_NAMES.values() for name in names])
+_ORDINARY = _any_of([w.capitalize() for w in NO_FAMILY_NAMES if w.isalpha()])
+FULL_NAME = rf"{_EDGE}(?=\p{{Lu}})(?:(?:{_TITLE}\.?\s{{1,2}})++(?:{_GIVEN}[ -])*{_NAME}(?: {_NAME})?|(?:{_GIVEN}[ -])+(?!{_ORDINARY}){_NAME})"
 # First names by script and gender, and syllables of family names by script.
 FIRST_NAMES = {
-    "latin": {"m": ("Adam", "Bruno", "Carl", "David", "Felix", "Hugo", "Leon", "Oscar"), "f": ("Alma", "Bella", "Clara", "Diana", "Emma", "Laura", "Nora", "Vera")},
-    "cyrillic": {"m": ("Антон", "Борис", "Глеб", "Иван"), "f": ("Анна", "Вера", "Мария", "Ольга")},
-    "greek": {"m": ("Γιώργος", "Νίκος", "Πέτρος", "Σπύρος"), "f": ("Άννα", "Ελένη", "Μαρία", "Σοφία")},
+    "latin": {"m": ("Adam", "Bruno", "Carl", "David", "Felix", "Hugo", "Leon", "Oscar"), "f": ("Alma", "Bella", "Clara", "Diana", "Emma", "Laura", "Nora", "Vera"), "n": ("Alexis", "Jamie", "Luca", "Robin", "Sasha", "Toni")},
+    "cyrillic": {"m": ("Антон", "Борис", "Глеб", "Иван"), "f": ("Анна", "Вера", "Мария", "Ольга"), "n": ("Женя", "Саша")},
+    "greek": {"m": ("Γιώργος", "Νίκος", "Πέτρος", "Σπύρος"), "f": ("Άννα", "Ελένη", "Μαρία", "Σοφία"), "n": ("Αλέξης",)},
 }
 SYLLABLES = {
     "latin": ("bar", "den", "fal", "gor", "hal", "kin", "lor", "mar", "nel", "ros", "sten", "tor", "val", "wen", "zim", "dor"),
@@ -95,7 +103,10 @@ def _digits(found: Column) -> Column:
 def _pattern(text: Column) -> Column:
     """What to replace in a text: numbers and addresses, and each word of the names that it gives in full."""
     words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(FULL_NAME), F.lit(0)), lambda name: F.regexp_extract_all(name, F.lit(_WORD), F.lit(0))))
+    # What the text also writes in lower case is an ordinary word there.
+    plain = F.split(F.regexp_replace(text, r"[^\p{L}\p{M}'’]+", " "), " ")
     words = F.array_except(F.array_distinct(words), _one_of(TITLES))
+    words = F.when(F.size(words) > 0, F.filter(words, lambda w: ~F.array_contains(plain, F.lower(w)))).otherwise(words)
     either = F.array_join(F.concat(words, F.transform(words, F.upper)), "|")
     return F.when(either == "", NUMBERS).otherwise(F.concat(F.lit(f"{NUMBERS}|{_EDGE}(?:"), either, F.lit(f"){_END}")))
 
@@ -103,7 +114,7 @@ def _pattern(text: Column) -> Column:
 def _kind(found: Column) -> Column:
     """The kind of a match, told from its own characters."""
     return (
-        F.when(found.contains("@"), "email").when(found.rlike(r"^\p{L}"), "name").when(found.rlike(r"^[0-9]+(\.[0-9]+){3}$") & found.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), "ip")
+        F.when(found.contains("@"), "email").when(found.rlike("^[A-Z]{2}[0-9]{2}"), "iban").when(found.rlike("^[0-9A-Fa-f]{1,4}:"), "long ip").when(found.rlike(r"^\p{L}"), "name").when(found.rlike(r"^[0-9]+(\.[0-9]+){3}$") & found.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), "ip")
         .when(found.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "ssn").when((F.length(_digits(found)) >= 14) & found.rlike("^[1-9]"), "card").otherwise("phone")
     )
 
@@ -113,7 +124,7 @@ def _canonical(kind: Column, found: Column) -> Column:
     digits = _digits(found)
     abroad = F.regexp_replace(digits, f"^(?:00)?{_COUNTRY}0?", "")
     phone = F.when(found.rlike(r"^(?:\+|00)"), abroad).otherwise(F.regexp_replace(digits, "^0", ""))
-    return F.when(kind == "phone", phone).when(kind.isin("card", "ssn"), digits).when(kind.isin("email", "name"), F.lower(found)).otherwise(found)
+    return F.when(kind == "phone", phone).when(kind.isin("card", "ssn", "iban"), digits).when(kind.isin("email", "name", "long ip"), F.lower(found)).otherwise(found)
 
 
 def _one_of(words: tuple[str, ...] | list[str]) -> Column:
@@ -140,14 +151,15 @@ def surrogate(kind: Column, entity: Column, digest: Column, attempt: Column) ->
     ip = F.concat_ws(".", F.when(attempt < 8, 10).otherwise(F.pmod(number(13), F.lit(256))), *(F.pmod(number(at), F.lit(256)) for at in (1, 5, 9)))
     script = lambda of: F.when(entity.rlike(r"\p{IsGreek}$"), of("greek")).when(entity.rlike(r"\p{IsCyrillic}$"), of("cyrillic")).otherwise(of("latin"))
     given = lambda g: F.array_contains(_one_of([n.lower() for n in GIVEN_NAMES[g]]), entity)
-    first_names = F.when(given("f"), script(lambda s: _one_of(FIRST_NAMES[s]["f"]))).when(given("m"), script(lambda s: _one_of(FIRST_NAMES[s]["m"])))
+    first_names = F.when(given("f"), script(lambda s: _one_of(FIRST_NAMES[s]["f"]))).when(given("m"), script(lambda s: _one_of(FIRST_NAMES[s]["m"]))).when(given("n"), script(lambda s: _one_of(FIRST_NAMES[s]["n"])))
     first = F.coalesce(_pick(first_names, digest, 1), F.lit(""))
-    count = F.least(attempt + F.when(given("f") | given("m"), 0).otherwise(3), F.lit(30))
+    count = F.least(attempt + F.when(given("f") | given("m") | given("n"), 0).otherwise(3), F.lit(30))
     rest = F.transform(F.slice(F.sequence(F.lit(1), F.lit(30)), F.lit(1), count), lambda i: _pick(script(lambda s: _one_of(SYLLABLES[s])), digest, 2 * i + 1))
     names = F.lower(F.concat(first, F.array_join(rest, "")))
     local = F.lower(_pick(_one_of(FIRST_NAMES["latin"]["f"] + FIRST_NAMES["latin"]["m"]), digest, 1))
     email = F.concat(local, F.lit("."), F.substr(stream, F.lit(11), attempt + 8), F.lit("@example.org"))
-    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", names).otherwise(digits)
+    long_ip = F.concat(F.lit("fd"), F.substring(digest, 1, 2), *(F.concat(F.lit(":"), F.substring(digest, at, 4)) for at in range(3, 31, 4)))
+    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "long ip", long_ip).when(kind == "name", names).otherwise(digits)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -178,7 +190,7 @@ def _written_like(found: Column, kind: Column, stand_in: Column) -> Column:
     number_at = lambda i: F.length(_digits(F.substr(found, F.lit(1), i + 1))) - stays
     spaced = F.transform(F.split(found, ""), lambda c, i: F.when(c.rlike("[0-9]") & (number_at(i) > 0), F.substr(stand_in, number_at(i), F.lit(1))).otherwise(c))
     name = F.when(found == F.upper(found), F.upper(stand_in)).otherwise(F.initcap(stand_in))
-    return F.when(kind.isin("phone", "card", "ssn"), F.array_join(spaced, "")).when(kind == "name", name).otherwise(stand_in)
+    return F.when(kind.isin("phone", "card", "ssn", "iban"), F.array_join(spaced, "")).when(kind == "name", name).otherwise(stand_in)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

@@ -279,6 +279,24 @@ def test_surrogates_keep_references(spark):
     assert spaced.replace(" ", "") == joined != "378282246310005"
 
 
+def test_surrogates_leave_ordinary_words(spark):
+    # Made-up people, forms and numbers.
+    texts = [
+        "Bill To: Jane Doe, 5 Main St. Ship To: Oslo. Bill Amount: 20. Amount due: 20.",
+        "Mark Your Calendar. Your invoice is ready, and your Calendar too.",
+        "Frank Discussion of prices: the discussion goes on. Discussion ends.",
+        "Mrs. Alex Miller pays from DE89 3704 0044 0532 0130 00 at 2001:db8:85a3::8a2e:370:7334, 12:30:45.",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(table, "key").collect()}
+    first, family = re.fullmatch(r"Bill To: (\w+) (\w+), 5 Main St\. Ship To: Oslo\. Bill Amount: 20\. Amount due: 20\.", out[0]).groups()
+    assert first in surrogates.FIRST_NAMES["latin"]["f"] and family != "Doe" and out[1] == texts[1]
+    assert out[2].endswith(" Discussion of prices: the discussion goes on. Discussion ends.")
+    given, iban, ip = re.fullmatch(r"Mrs\. (\w+) \w+ pays from (DE\d\d(?: \d{4}){4} \d\d) at ([0-9a-f:]+), 12:30:45\.", out[3]).groups()
+    assert given in surrogates.FIRST_NAMES["latin"]["n"] and "Miller" not in out[3]
+    assert not iban.endswith("3704 0044 0532 0130 00") and ip.startswith("fd")
+
+
 def test_surrogate_names_never_run_out(spark):
     # More names than short stand-ins, and two in a script without syllables of its own.
     names = spark.range(70_000).select(F.lit("name").alias("kind"), F.concat(F.lit("q"), F.col("id").cast("string")).alias("entity"))
