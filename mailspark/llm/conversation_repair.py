@@ -67,16 +67,17 @@ def _cheapest(edits: list[tuple[int, int, int, str]]) -> Cell:
     return out
 
 
-@lru_cache(1)
-def insertions() -> Cell:
+def _insertions() -> Cell:
     """The cell of no messages: the cheapest insertions from each state to each other."""
     once = _cheapest([(p, p, 0, "") for p in STATES] + [(p, q, COST[INSERT], INSERT) for role in ROLES for p, q in NEXT[role].items()])
     twice = combine(once, once)
     return combine(twice, twice)
 
 
-@lru_cache(16)
-def message_cell(sign: str) -> Cell:
+INSERTIONS = _insertions()
+
+
+def _message_cell(sign: str) -> Cell:
     """The cell of one message and the insertions after it.
 
     ``x`` marks a message that must go; else the sign is the initial of its
@@ -87,25 +88,27 @@ def message_cell(sign: str) -> Cell:
         extra = TRUNCATED_COST if sign.isupper() else 0
         edits += [(p, q, COST[KEEP] + extra, KEEP) for p, q in NEXT.get(sign.lower(), {}).items()]
         edits += [(p, q, COST[REROLE] + extra, REROLE) for role in ROLES for p, q in NEXT[role].items()]
-    return combine(_cheapest(edits), insertions())
+    return combine(_cheapest(edits), INSERTIONS)
+
+
+MESSAGE_CELLS = {sign: _message_cell(sign) for sign in "xsuaoSUAO"}
 
 
 def combine_all(cells: list[Cell]) -> Cell:
     """The cell of a whole row of intervals, combined by rising length."""
     while len(cells) > 1:
         cells = [combine(*cells[i : i + 2]) if i + 1 < len(cells) else cells[i] for i in range(0, len(cells), 2)]
-    return cells[0] if cells else insertions()
+    return cells[0] if cells else INSERTIONS
 
 
-@lru_cache(1000)
 def parse(signs: str) -> Cell:
-    """The cell of a run of messages; many short conversations share one."""
-    return combine_all([message_cell(s) for s in signs])
+    """The cell of a run of messages."""
+    return combine_all([MESSAGE_CELLS[s] for s in signs])
 
 
 def cheapest_repair(cell: Cell) -> tuple[int, str]:
     """Cost and edits of the best repair of a conversation, given the cell of its messages."""
-    whole = combine(insertions(), cell)
+    whole = combine(INSERTIONS, cell)
     return min(whole[START, q] for q in COMPLETE if (START, q) in whole)
 
 
@@ -129,9 +132,11 @@ def _piece_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["conv_id", "place", "edges", "illegal", "spans", "costs", "edits"]
     held: list[tuple] = []
     conv, signs, initials, place = None, [], [], None
+    # Many short conversations share a cell.  The cache is made here, as executors may lack this module.
+    cell_of = lru_cache(1000)(parse)
 
     def done() -> None:
-        cell = parse("".join(signs))
+        cell = cell_of("".join(signs))
         illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:]))
         held.append((conv, place, [initials[0], initials[-1]], illegal, [4 * p + q for p, q in cell], [c for c, _ in cell.values()], [e for _, e in cell.values()]))
 

@@ -377,11 +377,14 @@ def test_models_reach_executors_without_the_package(data_root, tmp_path):
     program = f"""
 import sys
 sys.path.insert(0, {str(ROOT)!r})
-from mailspark.llm import queries
+from mailspark.llm import conversation_repair, queries
 from mailspark.session import get_spark
 spark = get_spark("elsewhere", master="local[2]", conf={{"spark.checkpoint.dir": {str(tmp_path / "checkpoints")!r}}})
 for query in (queries.encoded_documents, queries.document_toxicity, queries.document_phrases):
     assert query(spark, {str(data_root / "sf0.001")!r}).count()
+assert queries.documents_without_repeated_windows(spark, {str(data_root / "sf0.001")!r}).count()
+talk = spark.read.parquet({str(data_root / "sf0.001" / "conversations.parquet")!r})
+assert conversation_repair.repair_report(talk, talk).where("repaired_sha256 is not null").count()
 """
     environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True, timeout=600)
