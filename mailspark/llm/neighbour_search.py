@@ -20,11 +20,13 @@ from pyspark.sql import Window as W
 from mailspark.sources import fs
 
 MAX_SAMPLE = 8000
-# Vectors that a partition holds in the mean, up to the most partitions that the sample can teach.
-PARTITION_ROWS, MAX_PARTITIONS = 1000, 256
+# A visit costs a copy of the query and k rows of output, so few large partitions are cheaper than
+# many small ones.  There are 16, fewer if they held less than 500 vectors, and more once they outgrow
+# a block, up to the most that the sample can teach.
+PARTITIONS, LEAST_ROWS, MAX_PARTITIONS = 16, 500, 256
 MIN_RECALL = 0.96
-# Rows of one block of candidates and of one block of queries.
-BLOCK, QUERY_BLOCK = 4096, 1024
+# Rows of one block of candidates, of the queries that meet it in one task, and of one product.
+BLOCK, QUERY_GROUP, QUERY_BLOCK = 16384, 16384, 256
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     sample = [r.v for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MAX_SAMPLE).select("v").collect()]
     if not sample:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    parts = int(min(MAX_PARTITIONS, max(1, n // PARTITION_ROWS)))
+    parts = int(min(MAX_PARTITIONS, max(1, min(PARTITIONS, n // LEAST_ROWS), n // BLOCK)))
     weights, visits = fit_index(np.array(sample), parts, k)
     shared = rows.sparkSession.sparkContext.broadcast(weights)
 
@@ -169,13 +171,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     counts = block_counts(base)
     asked = rows.where(is_query).mapInPandas(placed(visits), schema).select("vec_id", "v", F.explode("parts").alias("part"))
     asked = asked.join(F.broadcast(counts), "part").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
-    base = in_blocks(base, counts)
+    # More queries than one task should hold meet copies of the block in several tasks.
+    groups = 1 + rows.where(is_query).count() // QUERY_GROUP
+    asked = asked.withColumn("group", F.pmod(F.xxhash64("vec_id", F.lit(11)), F.lit(groups)))
+    base = in_blocks(base, counts).withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
 
     def search(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(found):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return pd.concat([_top(queries[i : i + QUERY_BLOCK], found, k) for i in range(0, len(queries), QUERY_BLOCK)])
 
-    hits = asked.groupBy("part", "block").cogroup(base.groupBy("part", "block")).applyInPandas(search, "query_id long, vec_id long, score double")
+    hits = asked.groupBy("part", "block", "group").cogroup(base.groupBy("part", "block", "group")).applyInPandas(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -5,7 +5,7 @@ import os
 import re
 import subprocess
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -388,3 +388,21 @@ assert conversation_repair.repair_report(talk, talk).where("repaired_sha256 is n
 """
     environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True, timeout=600)
+
+
+def test_neighbours_over_many_partitions(spark, monkeypatch):
+    # Made up: vectors without any structure, the hardest case, and many copies of one of them.
+    monkeypatch.setattr(neighbour_search, "QUERY_GROUP", 150)
+    v = np.random.default_rng(5).normal(size=(8000, 16))
+    v[5000:6000] = v[5000]
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    out = defaultdict(dict)
+    for r in neighbour_search.nearest(table, F.col("vec_id") % 20 == 0).collect():
+        out[r.query_id][r.vec_id] = r.score
+    assert sorted(out) == list(range(0, 8000, 20)) and all(len(found) == 20 and q not in found for q, found in out.items())
+    hits = 0
+    for q, found in out.items():
+        products = v @ v[q]
+        products[q] = -np.inf
+        hits += sum(s >= np.sort(products)[-20] - 1e-9 for s in found.values())
+    assert hits >= 0.9 * 20 * len(out)
