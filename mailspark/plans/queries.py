@@ -16,7 +16,7 @@ from mailspark.functions.addresses import normalize_address
 from mailspark.functions.dates import parse_mail_date, utc_month
 from mailspark.functions.headers import header_array
 from mailspark.functions.text import decode_utf8, normalize_line_endings
-from mailspark.operators import analytics, duplicates, graph, mail, neighbors, sketches, stored_models, text, threads
+from mailspark.operators import analytics, communities, duplicates, graph, mail, neighbors, quotes, sketches, stored_models, text, threads, volume_changes
 from mailspark.operators import topics as T
 from mailspark.plans import tables, training
 from mailspark.plans.tables import table
@@ -224,6 +224,21 @@ def conversation_trees(spark: SparkSession, d: str) -> DataFrame:
     return threads.conversation_trees(_correspondence(spark, d))
 
 
+def quoted_messages(spark: SparkSession, d: str) -> DataFrame:
+    """Which message each reply or forward of the training mail quotes."""
+    return quotes.quoted_messages(tables.documents(spark, d))
+
+
+def sender_volume_changes(spark: SparkSession, d: str, first_day: str = "1999-01-01", last_day: str = "2002-12-31", min_score: float = 6) -> DataFrame:
+    """Days on which a sender's mail of the training and the discussion tree grew or fell for good."""
+    return volume_changes.sender_volume_changes(_correspondence(spark, d), first_day, last_day, min_score)
+
+
+def correspondence_communities(spark: SparkSession, d: str) -> DataFrame:
+    """Groups of addresses that write to each other more than to others."""
+    return communities.communities(recipient_edges(spark, d))
+
+
 def reply_times(spark: SparkSession, d: str) -> DataFrame:
     """How many messages each person answered, and their median time to answer."""
     return threads.reply_times(thread_reconstruction(spark, d))
