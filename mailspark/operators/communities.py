@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mailspark.sources import fs
 
 # A level ends once a round moves less than this share of its nodes, or after so many rounds.
-FEW_MOVES, MAX_ROUNDS = 0.01, 16
+FEW_MOVES, MAX_ROUNDS = 0.03, 8
 
 
 def _exact(column: str):
@@ -27,11 +27,11 @@ def _exact(column: str):
 def _moved(links: DataFrame, state: DataFrame, total: int, step: int) -> DataFrame:
     """``node, community, degree, moves`` after one round; ``total`` is the sum of all degrees."""
     sums = state.groupBy("community").agg(F.sum("degree").alias("held"))
-    near = links.join(state.select(F.col("node").alias("v"), "community"), "v").groupBy(F.col("u").alias("node"), "community").agg(F.sum("w").alias("w"))
+    may_move = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(2)) == 0
+    near = links.withColumnRenamed("u", "node").where(may_move).join(state.select(F.col("node").alias("v"), "community"), "v").select("node", "community", "w")
     # Every node may also stay, even if no neighbour is in its community.
-    near = near.unionByName(state.select("node", "community", F.lit(0).cast("long").alias("w"))).groupBy("node", "community").agg(F.sum("w").alias("w"))
-    own = state.select("node", F.col("community").alias("own"), "degree")
-    options = near.join(own.where(F.pmod(F.xxhash64("node", F.lit(step)), F.lit(2)) == 0), "node").join(sums, "community")
+    near = near.unionByName(state.where(may_move).select("node", "community", F.lit(0).cast("long").alias("w"))).groupBy("node", "community").agg(F.sum("w").alias("w"))
+    options = near.join(state.select("node", F.col("community").alias("own"), "degree"), "node").join(sums, "community")
     options = options.withColumn("stays", F.col("community") == F.col("own")).withColumn("held", F.col("held") - F.when(F.col("stays"), F.col("degree")).otherwise(0))
     loss = _exact("degree") * _exact("held") - F.lit(total).cast("decimal(19,0)") * _exact("w")
     best = options.groupBy("node").agg(F.min(F.struct(loss.alias("loss"), (~F.col("stays")).alias("moves"), "community")).alias("b"))

@@ -16,7 +16,7 @@ from mailspark.functions.addresses import normalize_address
 from mailspark.functions.dates import parse_mail_date, utc_month
 from mailspark.functions.headers import header_array
 from mailspark.functions.text import decode_utf8, normalize_line_endings
-from mailspark.operators import analytics, communities, duplicates, graph, mail, neighbors, quotes, sketches, stored_models, text, threads, volume_changes
+from mailspark.operators import analytics, communities, duplicates, graph, mail, model_fit, neighbors, quotes, sketches, stored_models, text, threads, volume_changes
 from mailspark.operators import topics as T
 from mailspark.plans import tables, training
 from mailspark.plans.tables import table
@@ -422,6 +422,15 @@ def topic_report(spark: SparkSession, d: str) -> DataFrame:
     return training.describe_model(trained_model(spark, d), tables.documents(spark, d))
 
 
+def check_model_fit(spark: SparkSession, d: str) -> DataFrame:
+    """How well the saved model fits the held-out mail of each month, written as a table."""
+    model = training.load_model_for_scoring(spark, trained_model(spark, d).path)
+    arriving = tables.dated_emails(spark, d, name="holdout_files").select("sent_at", F.col("body").alias("text"))
+    out = fs.work_dir(spark, "model-fit")
+    model_fit.monthly_fit(model, tables.documents(spark, d), arriving).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def _training_mixtures(spark: SparkSession, d: str, keep: tuple[str, ...] = ()) -> DataFrame:
     model = trained_model(spark, d)
     docs = tables.parsed_emails(spark, d).select("path", "message_id", *keep, F.col("body").alias("text"))

@@ -1,13 +1,16 @@
 """Topic reports, and the choice of the number of topics."""
 
 import math
+from collections import defaultdict
 
 import pytest
 
+from mailspark.functions.stopwords import ENGLISH_STOP_WORDS
 from mailspark.operators import topic_report
-from mailspark.plans import jobs, training
+from mailspark.plans import jobs, tables, training
 from mailspark.plans import queries as Q
 from mailspark.sources import models
+from tests import brute
 
 
 def test_report_of_scored_documents(spark):
@@ -45,9 +48,34 @@ def test_topic_report_of_the_archive(spark, sf0001):
         assert r.coherence == pytest.approx(sum(math.log((sum({a, b} <= h for h in held) + 1) / sum(a in h for h in held)) for a, b in pairs) / 45)
 
 
-def test_tuning_saves_the_best_model(spark, sf0001, tmp_path):
-    from mailspark.plans import tables
+def _shift(p, q):
+    return sum(a * math.log2(2 * a / (a + b)) / 2 for x, y in ((p, q), (q, p)) for a, b in zip(x, y) if a)
+
+
+def test_model_fit_by_month(spark, odd_dir):
+    got = {r.month: r for r in Q.check_model_fit(spark, odd_dir).collect()}
+    labels = {r.path: r for r in Q.score_holdout_mail(spark, odd_dir).collect()}
+    sent = {r.path: r for r in tables.dated_emails(spark, odd_dir, name="holdout_files").select("path", "body", "sent_at").collect()}
+    vocabulary, stop = set(Q.trained_model(spark, odd_dir).vocabulary), {w.lower() for w in ENGLISH_STOP_WORDS}
+    mixtures, months = defaultdict(dict), defaultdict(list)
+    for r in Q.infer_topics(spark, odd_dir).collect():
+        mixtures[r.path][r.topic] = r.probability
+    means = [r.mixture for r in Q._training_mixtures(spark, odd_dir).select("mixture").collect() if max(r.mixture) > 0]
+    usual = [sum(m[t] for m in means) / len(means) for t in range(20)]
+    for path, r in sent.items():
+        months[r.sent_at and f"{r.sent_at:%Y-%m}"].append(path)
+    assert got.keys() == months.keys() and set(sent) == set(labels)
+    for month, paths in months.items():
+        words = [[t for t in brute.tokenize(sent[p].body) if t not in stop] for p in paths]
+        known, total = sum(t in vocabulary for ws in words for t in ws), sum(map(len, words))
+        r = got[month]
+        assert r.documents == len(paths) and r.coverage == (pytest.approx(known / total) if total else None)
+        assert r.unlabelled == pytest.approx(sum(labels[p].topic is None for p in paths) / len(paths))
+        mixed = [mixtures[p] for p in paths if labels[p].topic is not None]
+        assert r.topic_shift == (pytest.approx(_shift([sum(m[t] for m in mixed) / len(mixed) for t in range(20)], usual), abs=1e-9) if mixed else None)
 
+
+def test_tuning_saves_the_best_model(spark, sf0001, tmp_path):
     docs, held = tables.documents(spark, sf0001), tables.documents(spark, sf0001, "holdout_files")
     where = str(tmp_path / "model"), str(tmp_path / "comparison")
     rows = training.tune_topic_model(docs, held, *where, ks=(3, 5)).collect()
@@ -85,6 +113,8 @@ def test_commands(spark, tmp_path, capsys, monkeypatch):
     labels = spark.read.parquet(str(tmp_path / "labels")).collect()
     assert len(labels) == 6 and len({r.topic for r in labels}) == 2 and "labelled 6 messages" in capsys.readouterr().out
     jobs.main(["report", "--tree", tree, "--model", str(tmp_path / "m")])
+    jobs.main(["check", "--tree", tree, "--arrived", holdout, "--model", str(tmp_path / "m"), "--out", str(tmp_path / "fit")])
+    assert spark.read.parquet(str(tmp_path / "fit")).agg({"documents": "sum"}).first()[0] == spark.read.parquet(str(tmp_path / "labels")).count()
     assert capsys.readouterr().out.count("12 messages") == 2
     jobs.main(["tune", "--tree", tree, "--holdout", holdout, "--model", str(tmp_path / "t"), "--comparison", str(tmp_path / "c"), "--candidates", "2", "3"])
     assert models.load_topic_model(spark, str(tmp_path / "t")).k in (2, 3)
