@@ -35,7 +35,8 @@ def monthly_fit(model: TopicModel, training: DataFrame, arriving: DataFrame) ->
     that the vocabulary knows, ``unlabelled`` the share of messages without any
     such word, and ``topic_shift`` the divergence of the month's mean topic
     mixture from that of the training mail.  The model is applied as it was
-    saved.  Both are null for a month that has nothing to measure them by.
+    saved.  ``coverage`` is null for a month without words, ``topic_shift`` for
+    one without a message that has a topic.
     """
     usual = mixtures(model, model.features.transform(training.select("text"))).agg(_mean_mixture(model.k).alias("m")).first().m
     scored = mixtures(model, model.features.transform(arriving.select("text", utc_month(F.col("sent_at")).alias("month"))))
