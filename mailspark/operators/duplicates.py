@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailspark.sources import fs
@@ -36,8 +38,13 @@ def exact_duplicate_files(current: DataFrame) -> DataFrame:
     return groups.select(F.get("paths", 0).alias("first_path"), "paths", "files", "length")
 
 
+# Longs of the bitmap in which a set marks its tokens; far larger sets fill it, and then it rules nothing out.
+MARK_WORDS = 8
+_MARKS = tuple(f"m{i}" for i in range(MARK_WORDS))
+
+
 def minhash_signatures(sets: DataFrame, key: str, tokens_col: str, num_hashes: int) -> DataFrame:
-    """``key, h0 .. h{n-1}``: MinHash values of each token set.
+    """``key, h0 .. h{n-1}, m0 .. m7``: MinHash values and a bitmap of each token set.
 
     Tokens are exploded and hashed with ``num_hashes`` seeded 64-bit xxhash
     columns inside generated code; the minima are a hash aggregation with
@@ -45,7 +52,46 @@ def minhash_signatures(sets: DataFrame, key: str, tokens_col: str, num_hashes: i
     """
     tokens = sets.select(key, F.explode(tokens_col).alias("_t"))
     hashes = [F.xxhash64(F.lit(i), F.col("_t")).alias(f"h{i}") for i in range(num_hashes)]
-    return tokens.select(key, *hashes).groupBy(key).agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(num_hashes)])
+    marked = tokens.select(key, *hashes, F.pmod(F.xxhash64("_t"), F.lit(64 * MARK_WORDS)).cast("int").alias("_at"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_at") % 64)
+    marks = [F.bit_or(F.when(F.floor(F.col("_at") / 64) == i, bit).otherwise(F.lit(0).cast("long"))).alias(m) for i, m in enumerate(_MARKS)]
+    return marked.groupBy(key).agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(num_hashes)], *marks)
+
+
+def _may_reach(threshold: float) -> Column:
+    """Whether the sets of rows ``a`` and ``b`` can have that similarity, by their sizes and bitmaps.
+
+    Every mark that the other bitmap lacks is a token that the other set lacks.
+    """
+
+    def most_shared(one: str, other: str) -> Column:
+        lacking = (F.bit_count(F.col(f"{one}.{m}").bitwiseAND(F.bitwise_not(F.col(f"{other}.{m}")))) for m in _MARKS)
+        return F.col(f"{one}.n") - reduce(Column.__add__, lacking)
+
+    shared = F.least(most_shared("a", "b"), most_shared("b", "a"))
+    # The margin is for rounding; pairs are compared in full afterwards.
+    return shared >= (threshold - 1e-9) * (F.col("a.n") + F.col("b.n") - shared)
+
+
+def candidate_pairs(sets: DataFrame, threshold: float, bands: int, rows_per_band: int) -> DataFrame:
+    """``ka, kb``: different sets of ``set_key, s`` that share a band and can reach the threshold.
+
+    The bitmaps rule out most pairs inside the join, before any row of them is
+    shuffled or a set is fetched for them.
+    """
+    sig = minhash_signatures(sets, "set_key", "s", bands * rows_per_band)
+    band_keys = [
+        F.xxhash64(F.lit(b), *[F.col(f"h{b * rows_per_band + j}") for j in range(rows_per_band)])
+        for b in range(bands)
+    ]
+    sizes = sets.groupBy("set_key").agg(F.max(F.size("s")).alias("n"))
+    banded = sig.join(sizes, "set_key").select("set_key", "n", *_MARKS, F.explode(F.array(*band_keys)).alias("bucket"))
+    banded = fs.written(banded, "set-bands")
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
+    banded = fs.written(banded.join(shared, "bucket", "left_semi"), "shared-bands")
+    a, b = banded.alias("a"), banded.alias("b")
+    pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.set_key") < F.col("b.set_key")) & _may_reach(threshold))
+    return pairs.select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb")).distinct()
 
 
 def near_duplicate_pairs(
@@ -60,37 +106,21 @@ def near_duplicate_pairs(
     """``path_a, path_b, jaccard`` for pairs whose distinct-token sets have
     Jaccard similarity of at least ``threshold``.
 
-    Identical sets are first collapsed to one representative, then
-    representatives are banded by MinHash (``bands`` bands of
-    ``rows_per_band`` hashes): two sets share a band with probability
-    1 - (1 - J^r)^b, about 0.9999 at J = 0.9 with the defaults.  Candidates are
-    verified with the exact Jaccard, so no reported pair is below ``threshold``.
+    Identical sets count as one, and different ones are banded by MinHash
+    (``bands`` bands of ``rows_per_band`` hashes): two sets share a band with
+    probability 1 - (1 - J^r)^b, about 0.9999 at J = 0.9 with the defaults.
+    Candidates are verified with the exact Jaccard, so no reported pair is
+    below ``threshold``.
     """
     sets = docs.select(key, F.array_sort(F.array_distinct(tokens_col)).alias("s")).where(F.size("s") >= min_tokens)
-    sets = sets.withColumn("set_key", F.sha2(F.to_json("s"), 256))
-    # Several branches read the sets and the groups; materialize them once in
-    # the shared folder.  Members stay one row per path, never one array per
-    # group, so a set shared by a large share of the mail is never collected.
-    fs.ensure_checkpoint_dir(docs.sparkSession)
-    sets = sets.checkpoint(eager=True)
-    groups = sets.groupBy("set_key").agg(F.first("s").alias("s")).checkpoint(eager=True)
-    members = sets.select(F.col(key).alias("p"), "set_key")
-    sig = minhash_signatures(groups, "set_key", "s", bands * rows_per_band)
-    band_keys = [
-        F.xxhash64(F.lit(b), *[F.col(f"h{b * rows_per_band + j}") for j in range(rows_per_band)])
-        for b in range(bands)
-    ]
-    banded = sig.select("set_key", F.posexplode(F.array(*band_keys)).alias("band", "bucket"))
-    a = banded.alias("a")
-    b = banded.alias("b")
-    candidates = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
-        .where(F.col("a.set_key") < F.col("b.set_key"))
-        .select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb"))
-        .distinct()
-    )
-    ga = groups.select(F.col("set_key").alias("ka"), F.col("s").alias("sa"))
-    gb = groups.select(F.col("set_key").alias("kb"), F.col("s").alias("sb"))
+    # Several branches read the sets.  Members stay one row per path, never one
+    # array per group, so a set shared by a large share of the mail is never collected.
+    sets = fs.written(sets.withColumn("set_key", F.unhex(F.sha2(F.to_json("s"), 256))), "token-sets")
+    candidates = fs.written(candidate_pairs(sets, threshold, bands, rows_per_band), "candidate-pairs")
+    wanted = candidates.select(F.explode(F.array("ka", "kb")).alias("set_key")).distinct()
+    compared = sets.select("set_key", "s").join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"])
+    ga = compared.select(F.col("set_key").alias("ka"), F.col("s").alias("sa"))
+    gb = compared.select(F.col("set_key").alias("kb"), F.col("s").alias("sb"))
     verified = (
         candidates.join(ga, "ka")
         .join(gb, "kb")
@@ -101,6 +131,7 @@ def near_duplicate_pairs(
         )
         .where(F.col("jaccard") >= threshold)
     )
+    members = sets.select(F.col(key).alias("p"), "set_key")
     ma = members.select("p", F.col("set_key").alias("ka"))
     mb = members.select(F.col("p").alias("q"), F.col("set_key").alias("kb"))
     across = verified.join(ma, "ka").join(mb, "kb").select("p", "q", "jaccard")

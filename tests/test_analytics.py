@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
@@ -5,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 import duckdb
 from pyspark.sql import functions as F
 
-from mailspark.operators import analytics, graph, threads
+from mailspark.operators import analytics, duplicates, graph, threads
 from mailspark.plans import queries as Q
 from tests import brute
 
@@ -94,6 +95,17 @@ def test_near_duplicates_against_all_pairs(spark, sf001):
     assert found >= 0.95 * len(true)
 
 
+def test_only_sets_that_can_be_similar_are_compared(spark):
+    rng = random.Random(7)
+    sets = {i: set(rng.sample([f"w{j}" for j in range(60)], 20)) for i in range(150)}
+    sets |= {1000 + i: sets[i] - {min(sets[i])} | {"other"} for i in range(10)}
+    rows = spark.createDataFrame([(bytes([i // 256, i % 256]), sorted(s)) for i, s in sets.items()], "set_key binary, s array<string>")
+    # With one hash a band, nearly every pair shares one of 30 bands.
+    pairs = {tuple(int.from_bytes(k, "big") for k in r) for r in duplicates.candidate_pairs(rows, 0.8, 30, 1).collect()}
+    assert {(i, 1000 + i) for i in range(10)} <= pairs
+    assert len(pairs) < 100
+
+
 def test_threads_counts_and_lengths(spark, odd_dir):
     parsed = [e for e in _ingested(odd_dir) if e["parse_ok"]]
     lengths = defaultdict(list)
