@@ -1,9 +1,10 @@
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from mailspark.operators import topics as T
-from mailspark.operators.text import TextFeatures
+from mailspark.operators.text import TextFeatures, count_vectorize
 from mailspark.plans import queries as Q
 from mailspark.plans import training
 from mailspark.sources import models
@@ -108,3 +109,30 @@ def test_model_without_vocabulary_is_refused(spark, sf0001, tmp_dir):
 def test_holdout_perplexity_is_finite(spark, sf0001):
     r = Q.holdout_perplexity(spark, sf0001).first()
     assert r.documents > 0 and r.tokens > 0 and math.isfinite(r.log_perplexity) and r.log_perplexity > 0
+
+
+def test_a_round_of_the_fit_follows_the_formula():
+    """Each word of a made-up block is shared out by itself, as the formula says."""
+    rng = np.random.default_rng(3)
+    counts = rng.integers(0, 3, (6, 5)).astype("float32")
+    block = next(T._first_blocks(4, 42)(0, iter([(c,) for c in counts])))
+    assert np.allclose(block[1].sum(axis=1), counts.sum(axis=1)) and np.allclose(block[2].sum(axis=1), counts.sum(axis=0))
+    alpha, eta, terms = 3.5, 1.1, block[2] + rng.random((5, 4))
+    by_doc, by_term = np.zeros((6, 4)), np.zeros((5, 4))
+    for d in range(6):
+        for w in range(5):
+            p = [(block[1][d, t] + alpha - 1) * (terms[w, t] + eta - 1) / (terms[:, t].sum() + 5 * (eta - 1)) for t in range(4)]
+            by_doc[d] += counts[d, w] * np.array(p) / sum(p)
+            by_term[w] += counts[d, w] * np.array(p) / sum(p)
+    _, docs_now, terms_now = T._next_block(terms, alpha, eta)(block)
+    assert np.allclose(docs_now, by_doc) and np.allclose(terms_now, by_term)
+
+
+def test_a_fit_loses_no_word_and_repeats_itself(spark):
+    """Made-up documents of three words."""
+    docs = spark.createDataFrame([(f"d{i}", ["red", "blue", "green"][i % 3 :] * 2) for i in range(60)], "path string, tokens array<string>")
+    vectors = count_vectorize(docs, ["red", "blue", "green"])
+    model = T.fit_lda(vectors, k=2, max_iter=12, partitions=2)
+    again = T.fit_lda(vectors, k=2, max_iter=12, partitions=2)
+    matrix = model.topicsMatrix().toArray()
+    assert np.allclose(matrix.sum(axis=1), [40, 80, 120]) and np.array_equal(matrix, again.topicsMatrix().toArray())
