@@ -30,14 +30,23 @@ def _misra_gries(capacity: int):
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+        summary, waiting = pd.Series(dtype="int64"), []
+
+        def added() -> pd.Series:
+            merged = pd.concat([summary, *waiting])
+            merged = merged.groupby(level=0).sum().astype("int64")
+            if len(merged) > capacity:
+                merged = merged - merged.nlargest(capacity + 1).iloc[-1]
+                merged = merged[merged > 0]
+            return merged
+
         for batch in batches:
-            counts = batch["term"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
+            waiting.append(batch["term"].value_counts())
+            # Adding to a large summary is slow, so many batches are added at once.
+            if sum(map(len, waiting)) >= capacity:
+                summary, waiting = added(), []
+        if waiting:
+            summary = added()
         if len(summary):
             yield pd.DataFrame({"term": summary.index.astype(str), "occurrences": summary.values.astype("int64")})
 

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import duckdb
+import pandas as pd
 from pyspark.sql import functions as F
 
 from mailspark.functions.stopwords import ENGLISH_STOP_WORDS
@@ -122,3 +123,15 @@ def test_message_keywords(spark, sf0001):
         best = sorted(weights.values(), reverse=True)[:5]
         assert len(got[path]) == len(best)
         assert all(abs(w - b) < 2e-6 and abs(w - weights[t]) < 2e-6 for (t, w), b in zip(got[path], best))
+
+
+def test_summaries_of_top_terms_add_many_batches_at_once(monkeypatch):
+    """Made-up batches of terms; a large summary must not be copied for each of them."""
+    batches = [pd.DataFrame({"term": [f"t{(i * j) % 97}" for j in range(50)]}) for i in range(100)]
+    calls = []
+    for owner, name in ((pd.Series, "add"), (pd, "concat")):
+        real = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *args, _real=real, **kwargs: calls.append(1) or _real(*args, **kwargs))
+    got = next(sketches._misra_gries(1000)(iter(batches)))
+    assert len(calls) <= 10
+    assert dict(zip(got["term"], got["occurrences"])) == Counter(t for b in batches for t in b["term"])
