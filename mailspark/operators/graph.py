@@ -85,7 +85,7 @@ def importance(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     while change > tolerance:
         new = scores
         for _ in range(5):
-            passed = shares.join(new, F.col("sender") == F.col("address")).select(F.col("recipient").alias("address"), (F.col("share") * F.col("score")).alias("score"))
+            passed = shares.join(new.hint("shuffle_hash"), F.col("sender") == F.col("address")).select(F.col("recipient").alias("address"), (F.col("share") * F.col("score")).alias("score"))
             new = base.unionByName(passed).groupBy("address").agg(F.sum("score").alias("score"))
         new = fs.written(new, "scores")
         old = scores.withColumnRenamed("score", "old")

@@ -164,3 +164,19 @@ def test_communities(spark, odd_dir):
             weights[min(a, b), max(a, b)] += n
     assert _modularity(weights, {a: c for a, (c, _) in got.items()}) >= 0.9 * _modularity(weights, _louvain(weights))
     assert got == {r.address: (r.community, r["size"]) for r in communities.communities(edges.repartition(7)).collect()}
+
+
+def test_importance_sends_no_scores_through_the_driver(spark, monkeypatch):
+    from mailspark.operators import graph
+
+    written, plans = graph.fs.written, []
+
+    def noted(df, name):
+        if name == "scores":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, name)
+
+    monkeypatch.setattr(graph.fs, "written", noted)
+    links = spark.createDataFrame([("a", "b", 2), ("b", "a", 1), ("b", "c", 1)], "sender string, recipient string, messages long")
+    assert abs(sum(r.importance for r in graph.importance(links).collect()) - 1) < 1e-9
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
