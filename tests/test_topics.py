@@ -136,3 +136,19 @@ def test_a_fit_loses_no_word_and_repeats_itself(spark):
     again = T.fit_lda(vectors, k=2, max_iter=12, partitions=2)
     matrix = model.topicsMatrix().toArray()
     assert np.allclose(matrix.sum(axis=1), [40, 80, 120]) and np.array_equal(matrix, again.topicsMatrix().toArray())
+
+
+def test_mailbox_mixtures_are_means_and_score_each_message_once(spark, sf0001, capsys):
+    got = Q.topic_mixture_by_mailbox(spark, sf0001)
+    boxes = {}
+    for r in Q._training_mixtures(spark, sf0001, keep=("user_name",)).select("user_name", "mixture").collect():
+        if max(r.mixture) > 0:
+            boxes.setdefault(r.user_name, []).append(r.mixture)
+    want = {(u, t): (len(m), mean) for u, m in boxes.items() for t, mean in enumerate(np.mean(m, axis=0))}
+    rows = {(r.user_name, r.topic): (r.documents, r.mean_probability) for r in got.collect()}
+    assert rows.keys() == want.keys()
+    assert all(rows[k][0] == n and math.isclose(rows[k][1], mean, rel_tol=1e-9) for k, (n, mean) in want.items())
+    capsys.readouterr()
+    got.explain(extended=True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "UDF(" in plan and "array_max(UDF(" not in plan
