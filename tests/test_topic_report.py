@@ -92,6 +92,23 @@ def test_tuning_saves_the_best_model(spark, sf0001, tmp_path):
         training.tune_topic_model(docs, held, *where, ks=(3,))
 
 
+def test_fits_with_other_topic_counts_share_their_vectors(spark, monkeypatch):
+    # Made-up documents about two subjects.
+    rows = [(f"d{i:02d}", ("gas oil power pipeline " if i % 2 else "court judge law contract ") * 9) for i in range(24)]
+    docs, calls = spark.createDataFrame(rows, "path string, text string"), []
+    monkeypatch.setitem(training.T.DEFAULT_SETTINGS, "max_iter", 3)
+    monkeypatch.setitem(training.T.DEFAULT_SETTINGS, "partitions", 2)
+    build = training.build_vocabulary
+    monkeypatch.setattr(training, "build_vocabulary", lambda *args: calls.append(1) or build(*args))
+    compared, kept = training.compare_topic_counts(docs, docs, ks=(2, 3))
+    assert len(calls) == 1
+    got = {r.k: r for r in compared.collect()}
+    for k in (2, 3):
+        alone, _ = training.train_topic_model(docs, settings={"k": k})
+        _, tokens, value = training.perplexity(alone, docs)
+        assert got[k].tokens == tokens == 24 * 36 and got[k].log_perplexity == pytest.approx(value, rel=1e-9)
+
+
 def _write_tree(root, messages):
     for i, (subject, body) in enumerate(messages):
         folder = root / "maildir" / f"user{i % 3}" / "inbox"
