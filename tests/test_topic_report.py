@@ -34,6 +34,17 @@ def test_report_of_scored_documents(spark):
         assert got[t].coherence == pytest.approx(expected)
 
 
+def test_term_pairs_of_long_documents(spark):
+    # Made-up documents of 40,000 different words, three of which belong to the topic.  Were every
+    # word to carry all others along, this would take billions of steps.
+    rows = [([f"word{i}" for i in range(40000)] + ["gas", "oil", "gas", "law"],)] * 8 + [(["gas"],), ([],)]
+    terms = spark.createDataFrame([(0, 0, "gas"), (0, 1, "oil"), (0, 2, "court")], "topic int, rank int, term string")
+    counts = topic_report.term_pair_counts(spark.createDataFrame(rows, "tokens array<string>"), terms)
+    assert {(r.a, r.b): r.documents for r in counts.collect()} == {("gas", "gas"): 9, ("gas", "oil"): 8, ("oil", "oil"): 8}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect" in plan[plan.index("Generate explode") :]
+
+
 def test_topic_report_of_the_archive(spark, sf0001):
     report = {r.topic: r for r in Q.topic_report(spark, sf0001).collect()}
     labels = [r for r in Q.label_training_mail(spark, sf0001).collect() if r.topic is not None]
