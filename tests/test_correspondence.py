@@ -59,6 +59,17 @@ def test_quotes_of_made_up_mail(spark):
     assert quotes.quoted_messages(spark.createDataFrame([], "path string, message_id string, text string")).count() == 0
 
 
+def test_runs_are_stored_with_short_keys(spark, monkeypatch):
+    stored, written = {}, quotes.fs.written
+    monkeypatch.setattr(quotes.fs, "written", lambda df, name: stored.setdefault(name, written(df, name)))
+    # Made-up mail: the second message quotes the first.
+    text = " ".join(f"word{i}" for i in range(20))
+    rows = [("a", "m1", text), ("b", "m2", f"yes\n{quotes.QUOTE_MARK}\n{text}")]
+    got = quotes.quoted_messages(spark.createDataFrame(rows, "path string, message_id string, text string")).collect()
+    assert [tuple(r) for r in got] == [("b", "a", 1.0)]
+    assert {f.dataType.simpleString() for f in stored["own-runs"].schema} == {"bigint"}
+
+
 def test_quotes_of_the_archive(spark, sf0001):
     want = _sources([(e["path"], e["message_id"], e["body"]) for e in _ingested(sf0001) if e["parse_ok"]])
     got = {r.path: (r.source_path, r.containment) for r in Q.quoted_messages(spark, sf0001).collect()}
