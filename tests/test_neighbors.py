@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from mailspark.operators import neighbors
 from mailspark.operators.neighbors import nearest_by_cosine
 from mailspark.plans import queries as Q
 
@@ -187,3 +189,18 @@ def test_few_cells_find_nearly_all(spark):
     assert sum(r.similarity >= exact[r.key, 4] - 1e-9 for r in found) >= 0.9 * len(found)
     # One cell may hold fewer than five members; then more are searched.
     assert len(nearest_by_cosine(queries, corpus.limit(40), probes=1).collect()) == 1000
+
+
+def test_vectors_in_a_narrow_cone_are_searched_in_few_cells_and_blocks(spark, monkeypatch):
+    """Made-up mixtures that lie close together, so that a cell's radius rules out nearly no other cell."""
+    rng = np.random.default_rng(8)
+    centres = rng.dirichlet([10.0] * 20, 60)
+    centres /= np.linalg.norm(centres, axis=1)[:, None]
+    visits = neighbors._visits(centres, np.full(60, 0.3), np.full(60, 9), 5)
+    found = pd.concat(visits(iter([pd.DataFrame({"key": ["a", "b"], "u": list(centres[:2])})])))
+    assert found.groupby("key").size().tolist() == [16, 16]
+    monkeypatch.setattr(neighbors, "_BLOCK_MEMBERS", 50)
+    monkeypatch.setattr(neighbors, "_BLOCK_QUERIES", 30)
+    rows = [(f"r{i:03d}", [float(x) for x in v]) for i, v in enumerate(rng.dirichlet([10.0] * 20, 700))]
+    _check(spark, rows[:70], rows[70:], 5)
+    _check(spark, rows[:70], rows[70:], 5, max_cells=3)
