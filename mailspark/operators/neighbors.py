@@ -247,6 +247,8 @@ def nearest_by_cosine(
     """
     spark = corpus.sparkSession
     fs.ensure_checkpoint_dir(spark)
+    # Spark would move the filter of zero vectors down to where vectors are made, and make each twice.
+    queries, corpus = (fs.written(rows.select(key, vector), "vectors") for rows in (queries, corpus))
     points = _collapse(unit_vectors(corpus, key, vector), k).checkpoint(eager=True)
     n = points.count()
     out_schema = "key string, rank int, similar_key string, similarity double"

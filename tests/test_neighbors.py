@@ -204,3 +204,17 @@ def test_vectors_in_a_narrow_cone_are_searched_in_few_cells_and_blocks(spark, mo
     rows = [(f"r{i:03d}", [float(x) for x in v]) for i, v in enumerate(rng.dirichlet([10.0] * 20, 700))]
     _check(spark, rows[:70], rows[70:], 5)
     _check(spark, rows[:70], rows[70:], 5, max_cells=3)
+
+
+def test_vectors_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def vector(i):
+        made.add(1)
+        return [1.0, float(i)]
+
+    ids = spark.range(40)
+    queries, corpus = (x.select(F.col("id").cast("string").alias("path"), vector("id").alias("mixture")) for x in (ids.where("id < 10"), ids))
+    assert nearest_by_cosine(queries, corpus, k=2).count() == 20
+    assert made.value == 50
